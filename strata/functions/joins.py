@@ -1,0 +1,26 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on rows of a side that may be broadcast. Metadata frames (one
+# row per landed file, per source or per day) stay far below it; if one ever
+# exceeds it the join falls back to a shuffle join.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``df`` as a broadcast side if it has at most ``max_rows`` rows.
+
+    The rows are fetched once (at most ``max_rows + 1`` of them, so the check
+    itself is bounded) and re-served as a local relation, which the join then
+    broadcasts without computing ``df`` again. Larger inputs are returned
+    unchanged and joined by shuffle.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    spark = df.sparkSession
+    return F.broadcast(spark.createDataFrame(rows, df.schema))
