@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.columns import AUDIT_COLUMNS, filled, table_prefix
+from strata.functions.columns import AUDIT_COLUMNS, table_prefix
+from strata.functions.sql import fill_literal, ident, text
 
 
 def prefix_map(columns: list[str], prefix: str) -> list[tuple[str, str]]:
@@ -38,9 +39,9 @@ def prefix_columns(df: DataFrame, table_name: str | None = None, prefix: str | N
         if table_name is None:
             raise ValueError("give a table name or an explicit prefix")
         prefix = table_prefix(table_name)
-    cols = [c for c in df.columns if c not in keep]
-    pairs = dict(prefix_map(cols, prefix))
-    return df.select(*[F.col(f"`{c}`").alias(pairs.get(c, c)) for c in df.columns])
+    columns = df.columns
+    pairs = dict(prefix_map([c for c in columns if c not in keep], prefix))
+    return df.selectExpr(*[f"{ident(c)} AS {ident(pairs.get(c, c))}" for c in columns])
 
 
 def fill_nulls(df: DataFrame, skip: tuple[str, ...] = (), overrides: dict[str, Column] | None = None) -> DataFrame:
@@ -51,27 +52,33 @@ def fill_nulls(df: DataFrame, skip: tuple[str, ...] = (), overrides: dict[str, C
     keep NULL; empty text and NaN are values and stay. Idempotent.
     """
     overrides = overrides or {}
-    out = []
+    if overrides:
+        out = []
+        for f in df.schema.fields:
+            c = F.col(ident(f.name))
+            default = None if f.name in skip else fill_literal(f.dataType)
+            if f.name in overrides:
+                out.append(F.coalesce(c, overrides[f.name]).alias(f.name))
+            else:
+                out.append((F.coalesce(c, F.expr(default)) if default else c).alias(f.name))
+        return df.select(*out)
+    exprs = []
     for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if f.name in overrides:
-            out.append(F.coalesce(c, overrides[f.name]).alias(f.name))
-        elif f.name in skip:
-            out.append(c)
-        else:
-            out.append(filled(c, f.dataType).alias(f.name))
-    return df.select(*out)
+        default = None if f.name in skip else fill_literal(f.dataType)
+        q = ident(f.name)
+        exprs.append(f"coalesce({q}, {default}) AS {q}" if default else q)
+    return df.selectExpr(*exprs)
 
 
 def _unpivot_counts(row_agg: DataFrame, names: list[str], value_name: str) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").alias(value_name)) for n in names])
-    return row_agg.select(F.inline(pairs))
+    pairs = ", ".join(f"named_struct('column_name', {text(n)}, {text(value_name)}, {ident(n)})" for n in names)
+    return row_agg.selectExpr(f"inline(array({pairs}))")
 
 
 def null_counts(df: DataFrame) -> DataFrame:
     """One row per column: column_name, null_count (one aggregation for all columns)."""
     names = df.columns
-    agg = df.agg(*[F.count_if(F.col(f"`{n}`").isNull()).alias(n) for n in names])
+    agg = df.selectExpr(*[f"count_if({ident(n)} IS NULL) AS {ident(n)}" for n in names])
     return _unpivot_counts(agg, names, "null_count")
 
 

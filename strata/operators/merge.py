@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import AUDIT_COLUMNS
+from strata.functions.sql import ident, text
 
 _TS = "_load_ts"
 
@@ -40,13 +41,12 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataF
     Rows tied on ``order_by`` are decided by the whole row, so the result is
     deterministic. Exact repeated rows collapse into one.
     """
-    data = [c for c in df.columns if c not in keys]
-    winner = F.max(
-        F.struct(*[_q(o).alias(f"_k{i}") for i, o in enumerate(order_by)], *[_q(c) for c in data])
-    )
-    return df.groupBy(*[_q(k) for k in keys]).agg(winner.alias("_w")).select(
-        *[_q(k) for k in keys], *[F.col("_w").getField(c).alias(c) for c in data]
-    ).select(*[_q(c) for c in df.columns])
+    columns = df.columns
+    data = [c for c in columns if c not in keys]
+    fields = [f"'_k{i}', {ident(o)}" for i, o in enumerate(order_by)] + [f"{text(c)}, {ident(c)}" for c in data]
+    winner = F.expr(f"max(named_struct({', '.join(fields)}))").alias("_w")
+    grouped = df.groupBy(*[_q(k) for k in keys]).agg(winner)
+    return grouped.selectExpr(*[ident(c) if c in keys else f"_w.{ident(c)} AS {ident(c)}" for c in columns])
 
 
 def merge_batches(
@@ -84,51 +84,29 @@ def merge_batches(
             target = target.withColumn(c, F.lit(None).cast(batches.schema[c].dataType))
 
     non_keys = [c for c in data if c not in keys]
-    def shape(df: DataFrame, ts: Column, created: Column, cby: Column, uby: Column) -> DataFrame:
-        return df.select(
-            *[_q(k) for k in keys],
-            F.struct(
-                ts.alias("_ts"),
-                *[_q(o).alias(f"_k{i}") for i, o in enumerate(order_by)],
-                *[_q(c) for c in non_keys],
-                uby.alias("_uby"),
-            ).alias("_v"),
-            F.struct(created.alias("_c"), cby.alias("_cby")).alias("_cr"),
+    order_fields = [f"'_k{i}', {ident(o)}" for i, o in enumerate(order_by)]
+    data_fields = [f"{text(c)}, {ident(c)}" for c in non_keys]
+
+    def shape(df: DataFrame, ts: str, created: str, cby: str, uby: str) -> DataFrame:
+        value = ", ".join(["'_ts', " + ts, *order_fields, *data_fields, "'_uby', " + uby])
+        return df.selectExpr(
+            *[ident(k) for k in keys],
+            f"named_struct({value}) AS _v",
+            f"named_struct('_c', {created}, '_cby', {cby}) AS _cr",
         )
 
-    ts_type = T.TimestampType()
-    parts = [
-        shape(
-            batches,
-            _q(load_ts).cast(ts_type),
-            _q(load_ts).cast(ts_type),
-            F.lit(user),
-            F.lit(user),
-        )
-    ]
+    ts = f"CAST({ident(load_ts)} AS TIMESTAMP)"
+    parts = [shape(batches, ts, ts, text(user), text(user))]
     if target is not None:
-        parts.append(
-            shape(
-                target,
-                F.col("last_updated_date"),
-                F.col("created_date"),
-                F.col("created_by"),
-                F.col("last_updated_by"),
-            )
-        )
+        parts.append(shape(target, "last_updated_date", "created_date", "created_by", "last_updated_by"))
     unioned = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    merged = unioned.groupBy(*[_q(k) for k in keys]).agg(
-        F.max("_v").alias("_v"), F.min("_cr").alias("_cr")
-    )
-    return merged.select(
-        *[
-            (_q(c) if c in keys else F.col("_v").getField(c)).alias(c)
-            for c in data
-        ],
-        F.col("_cr._cby").alias("created_by"),
-        F.col("_cr._c").alias("created_date"),
-        F.col("_v._uby").alias("last_updated_by"),
-        F.col("_v._ts").alias("last_updated_date"),
+    merged = unioned.groupBy(*[_q(k) for k in keys]).agg(F.max("_v").alias("_v"), F.min("_cr").alias("_cr"))
+    return merged.selectExpr(
+        *[ident(c) if c in keys else f"_v.{ident(c)} AS {ident(c)}" for c in data],
+        "_cr._cby AS created_by",
+        "_cr._c AS created_date",
+        "_v._uby AS last_updated_by",
+        "_v._ts AS last_updated_date",
     )
 
 

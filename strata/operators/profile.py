@@ -20,10 +20,12 @@ large tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.sql import ident, text
+
 PROFILE_COLUMNS = (
     "column_name",
     "min_value",
@@ -50,51 +52,78 @@ def profile_class(dtype: T.DataType) -> str:
     return "other"
 
 
-def _q(name: str) -> Column:
-    return F.col(f"`{name}`")
+def _class_value(name: str, dtype: T.DataType) -> str:
+    """SQL of the value a column is profiled on: double, UTC date, or the raw value."""
+    q = ident(name)
+    kind = profile_class(dtype)
+    if kind == "numeric":
+        # Adding 0.0 turns -0.0 into 0.0, so both count as one value.
+        return f"(CAST({q} AS DOUBLE) + 0.0D)"
+    if kind == "temporal":
+        return f"to_date({q})"
+    orderable = isinstance(dtype, (T.StringType, T.BooleanType, T.BinaryType, T.VarcharType, T.CharType))
+    return q if orderable else f"to_json({q})"
 
 
-def _distinct(x: Column, exact: bool, sketch_input: Column) -> Column:
-    if exact:
-        return F.count_distinct(x)
-    sketch = F.theta_sketch_agg(sketch_input, THETA_LG_NOM_ENTRIES)
-    return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+def _sketch_input(x: str, dtype: T.DataType) -> str:
+    kind = profile_class(dtype)
+    if kind == "numeric":
+        return x
+    if kind == "temporal":
+        return f"unix_date({x})"
+    return f"CAST({x} AS STRING)"
 
 
-def _column_profile(name: str, dtype: T.DataType, exact: bool, null_flag: str | None) -> Column:
-    c = _q(name)
+def _column_stats(name: str, dtype: T.DataType, exact: bool, null_flag: str | None) -> str:
+    """SQL of one aggregate struct holding a column's statistics."""
+    q = ident(name)
+    x = _class_value(name, dtype)
     kind = profile_class(dtype)
-    null_double = F.lit(None).cast("double")
     if kind == "numeric":
-        x = c.cast("double")
-        mn, mx = F.min(x).cast("string"), F.max(x).cast("string")
-        dist = _distinct(x, exact, x)
-        std, mean, total = F.stddev_samp(x), F.avg(x), F.sum(x)
+        mn, mx = f"CAST(min({x}) AS STRING)", f"CAST(max({x}) AS STRING)"
+        std, mean, total = f"stddev_samp({x})", f"avg({x})", f"sum({x})"
     elif kind == "temporal":
-        x = F.to_date(c)
-        mn, mx = F.date_format(F.min(x), "yyyy-MM-dd"), F.date_format(F.max(x), "yyyy-MM-dd")
-        dist = _distinct(x, exact, F.unix_date(x))
-        std = mean = total = null_double
+        mn, mx = f"date_format(min({x}), 'yyyy-MM-dd')", f"date_format(max({x}), 'yyyy-MM-dd')"
+        std = mean = total = "NULL"
     else:
-        orderable = isinstance(dtype, (T.StringType, T.BooleanType, T.BinaryType, T.VarcharType, T.CharType))
-        x = c if orderable else F.to_json(c)
         # Spark compares text by its UTF-8 bytes, which is code point order.
-        mn, mx = F.min(x).cast("string"), F.max(x).cast("string")
-        dist = _distinct(x, exact, x.cast("string"))
-        std = mean = total = null_double
+        mn, mx = f"CAST(min({x}) AS STRING)", f"CAST(max({x}) AS STRING)"
+        std = mean = total = "NULL"
     fields = [
-        F.lit(name).alias("column_name"),
-        mn.alias("min_value"),
-        mx.alias("max_value"),
-        dist.cast("bigint").alias("distinct_count"),
-        F.count_if(c.isNull()).alias("null_count"),
-        std.cast("double").alias("std_dev"),
-        mean.cast("double").alias("mean_value"),
-        total.cast("double").alias("sum_value"),
+        f"'column_name', {text(name)}",
+        f"'min_value', {mn}",
+        f"'max_value', {mx}",
+        f"'null_count', count_if({q} IS NULL)",
+        f"'std_dev', CAST({std} AS DOUBLE)",
+        f"'mean_value', CAST({mean} AS DOUBLE)",
+        f"'sum_value', CAST({total} AS DOUBLE)",
     ]
+    if not exact:
+        sketch = f"theta_sketch_agg({_sketch_input(x, dtype)}, {THETA_LG_NOM_ENTRIES})"
+        fields.append(f"'distinct_count', CAST(coalesce(theta_sketch_estimate({sketch}), 0) AS BIGINT)")
     if null_flag is not None:
-        fields.append(F.count_if(_q(null_flag)).alias("null_count_before_fill"))
-    return F.struct(*fields)
+        fields.append(f"'null_count_before_fill', count_if({ident(null_flag)})")
+    return f"named_struct({', '.join(fields)})"
+
+
+def exact_distinct_counts(df: DataFrame, columns: list[str], group_by: list[str] = (),
+                          dtypes: dict[str, T.DataType] | None = None) -> DataFrame:
+    """Exact distinct non-NULL values per column (and group), after the class cast.
+
+    Values are unpivoted to (group, column_name, value) and de-duplicated by
+    a hash aggregation that is combined map-side, then counted per column:
+    two hash aggregations instead of one aggregation per column.
+    """
+    group_by = list(group_by)
+    dtypes = dtypes or {f.name: f.dataType for f in df.schema.fields}
+    pairs = ", ".join(
+        f"named_struct('column_name', {text(c)}, '_v', CAST({_class_value(c, dtypes[c])} AS STRING))" for c in columns
+    )
+    long = df.selectExpr(*[ident(g) for g in group_by], f"inline(array({pairs}))").where(F.col("_v").isNotNull())
+    return (
+        long.distinct()
+        .groupBy(*group_by, "column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    )
 
 
 def profile(
@@ -104,8 +133,11 @@ def profile(
     exact: bool = True,
     null_flags: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Profile ``columns`` (default: all but ``group_by``) in one aggregation.
+    """Profile ``columns`` (default: all but ``group_by``).
 
+    Min, max, NULL counts and moments of every column come from one
+    aggregation; exact distinct counts from one more (see
+    :func:`exact_distinct_counts`), sketch-based ones from the first.
     ``null_flags`` maps a column to a boolean column marking rows where it was
     NULL before some transformation (for example the NULL fill); their counts
     are returned as ``null_count_before_fill``.
@@ -113,15 +145,25 @@ def profile(
     group_by = list(group_by)
     null_flags = null_flags or {}
     flag_cols = set(null_flags.values())
-    columns = list(columns if columns is not None else [c for c in df.columns if c not in group_by and c not in flag_cols])
-    schema = {f.name: f.dataType for f in df.schema.fields}
+    dtypes = {f.name: f.dataType for f in df.schema.fields}
+    columns = list(columns if columns is not None else [c for c in dtypes if c not in group_by and c not in flag_cols])
     structs = [
-        _column_profile(c, schema[c], exact, null_flags.get(c) if null_flags else None).alias(f"_p{i}")
+        F.expr(_column_stats(c, dtypes[c], exact, null_flags.get(c))).alias(f"_p{i}")
         for i, c in enumerate(columns)
     ]
     agg = df.groupBy(*group_by).agg(*structs) if group_by else df.agg(*structs)
-    out = agg.select(*group_by, F.inline(F.array(*[F.col(f"_p{i}") for i in range(len(columns))])))
-    return out
+    stats = agg.selectExpr(
+        *[ident(g) for g in group_by], f"inline(array({', '.join(f'_p{i}' for i in range(len(columns)))}))"
+    )
+    if exact:
+        counts = exact_distinct_counts(df, columns, group_by, dtypes)
+        stats = stats.join(counts, [*group_by, "column_name"], "left").withColumn(
+            "distinct_count", F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint")
+        )
+    order = [*group_by, *PROFILE_COLUMNS]
+    if null_flags:
+        order.append("null_count_before_fill")
+    return stats.select(*order)
 
 
 def profile_before_fill(rows: DataFrame, fill, group_by: list[str] = (), exact: bool = True) -> DataFrame:
@@ -132,8 +174,8 @@ def profile_before_fill(rows: DataFrame, fill, group_by: list[str] = (), exact:
     """
     group_by = list(group_by)
     data = [c for c in rows.columns if c not in group_by]
-    flagged = rows.select(
-        "*", *[_q(c).isNull().alias(f"_null_before_{i}") for i, c in enumerate(data)]
+    flagged = rows.selectExpr(
+        "*", *[f"{ident(c)} IS NULL AS _null_before_{i}" for i, c in enumerate(data)]
     )
     flags = {c: f"_null_before_{i}" for i, c in enumerate(data)}
     filled = fill(flagged)
