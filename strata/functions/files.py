@@ -10,44 +10,43 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Trailing path segments: schema / source / yyyy / MM / dd / file name.
-_TAIL = r"([^/]+)/([^/]+)/(\d{4})/(\d{2})/(\d{2})/([^/]+)$"
+# A well-named batch: .../{source}/yyyy/MM/dd/{source}_yyyy-MM-dd_HH-mm-ss.{parquet|csv},
+# the file name repeating the folder's source name (back-reference \1).
+_BATCH_NAME = r"([^/]+)/\d{4}/\d{2}/\d{2}/\1_(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})\.(?:parquet|csv)$"
+_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
-# Batch time as written in a file name, and the exact form it must have.
+# Batch time as written in a file name.
 BATCH_TS_FORMAT = "yyyy-MM-dd_HH-mm-ss"
-BATCH_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2}$"
 
 # File extensions of landed batches: Parquet extracts and CSV files.
 BATCH_EXTENSIONS = ("parquet", "csv")
 
 
-def _tail(path: Column, group: int) -> Column:
-    return F.regexp_extract(path, _TAIL, group)
-
-
-def _nullif_empty(c: Column) -> Column:
-    return F.when(c == "", F.lit(None)).otherwise(c)
+def _segment(path: Column, from_end: int) -> Column:
+    """Path segment counted from the end (1 = the file name); NULL if the path is shorter."""
+    parts = F.split(path, "/")
+    return F.when(F.size(parts) >= from_end, F.element_at(parts, -from_end))
 
 
 def schema_name(path: Column) -> Column:
     """The schema segment (e.g. ``SalesLT``)."""
-    return _nullif_empty(_tail(path, 1))
+    return _segment(path, 6)
 
 
 def source_name(path: Column) -> Column:
     """The source segment after the schema (e.g. ``SalesOrderDetail``)."""
-    return _nullif_empty(_tail(path, 2))
+    return _segment(path, 5)
 
 
 def folder_date(path: Column) -> Column:
     """The ``yyyy/MM/dd`` folder date, NULL when the path has none or it is invalid."""
-    text = F.concat_ws("-", _tail(path, 3), _tail(path, 4), _tail(path, 5))
-    return F.when(_tail(path, 3) != "", F.try_to_date(text, "yyyy-MM-dd"))
+    text = F.concat_ws("-", _segment(path, 4), _segment(path, 3), _segment(path, 2))
+    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def file_name(path: Column) -> Column:
     """The last path segment."""
-    return F.regexp_extract(path, r"([^/]+)$", 1)
+    return F.element_at(F.split(path, "/"), -1)
 
 
 def batch_timestamp(path: Column) -> Column:
@@ -57,19 +56,8 @@ def batch_timestamp(path: Column) -> Column:
     ``.csv``, exactly, and a valid UTC time; date-only names, copies with a
     ``(1)`` suffix or a ``T`` separator give NULL.
     """
-    name = file_name(path)
-    src = source_name(path)
-    ext = F.regexp_extract(name, r"\.([^.]+)$", 1)
-    prefix_ok = F.startswith(name, F.concat(src, F.lit("_")))
-    # Strip exactly "{source}_" and the extension; what is left is the stamp.
-    stem = F.regexp_replace(name, r"\.[^.]+$", "")
-    rest = F.substr(stem, F.length(src) + F.lit(2))
-    return F.when(
-        prefix_ok
-        & ext.isin(*BATCH_EXTENSIONS)
-        & rest.rlike(BATCH_TS_PATTERN),
-        F.try_to_timestamp(rest, F.lit(BATCH_TS_FORMAT)),
-    )
+    stamp = F.regexp_extract(path, _BATCH_NAME, 2)
+    return F.when(stamp != "", F.try_to_timestamp(stamp, F.lit(BATCH_TS_FORMAT)))
 
 
 def file_columns(path: Column) -> list[Column]:

@@ -29,9 +29,18 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def landed_inventory(spark: SparkSession, root: str, sources=catalog.ALL_SOURCES) -> DataFrame:
-    """One row per landed file of every source, with the table holding it."""
+    """One row per landed file of every source, with the table holding it.
+
+    Only ``source_file`` is read from each table; the files of all tables
+    are counted by one aggregation.
+    """
     apply_job_conf(spark)
-    return _union([inventory.file_inventory(read_table(spark, root, s.table), s.table) for s in sources])
+    paths = _union([
+        read_table(spark, root, s.table).select("source_file", F.lit(s.table).alias("table_name")) for s in sources
+    ])
+    counts = paths.groupBy("source_file", "table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    path = F.col("source_file")
+    return counts.select("source_file", "table_name", *files.file_columns(path), "row_count")
 
 
 def bronze_inventory(spark: SparkSession, root: str) -> DataFrame:

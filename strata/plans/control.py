@@ -3,9 +3,9 @@
 The run log is kept as two stored tables: staging (table loads of runs not
 yet closed) and history (everything else). Closing runs stamps the staged
 rows with their run's status, appends them and one run row per run to
-history, and leaves in staging only the rows of runs not being closed. The
-new files are written first and the swap is a single catalog step, so a
-stop in between leaves the old state readable.
+history, and leaves in staging only the rows of runs not being closed. Each
+state is written as a new version before it is marked committed, so a stop
+in between leaves the previous state readable.
 """
 
 from __future__ import annotations
@@ -15,12 +15,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.columns import truncated_seconds_between
 from strata.operators import control
+from strata.operators.merge import latest_per_key
 from strata.operators.watermarks import after_mark, parse_mark
 from strata.plans import bronze, silver
 from strata.session import apply_job_conf, fresh_lake
 from strata.sources import catalog
+from strata.sources.landing import land_batch
 from strata.sources.tables import read_table
+from strata.streaming.notifications import notify_runs
 
 REGISTRY = "source_registry"
 RUN_LOG = "load_history"
@@ -149,7 +153,7 @@ class RunLogStore:
         return hist.where(F.col("pipeline_name") == F.lit(control.RUN_PIPELINE)).join(closing, run_key, "left_semi")
 
 
-def _store_from_log(spark: SparkSession, root: str, name: str) -> RunLogStore:
+def store_from_log(spark: SparkSession, root: str, name: str) -> RunLogStore:
     """A run-log store initialised from the stored run log: staged rows to staging, the rest to history."""
     log = _log(spark, root)
     store = RunLogStore(spark, f"{fresh_lake(spark, name)}/run_log")
@@ -164,7 +168,7 @@ def backfill_status(spark: SparkSession, root: str) -> DataFrame:
 
 def promote_run_log(spark: SparkSession, root: str) -> DataFrame:
     """The run history after every staged run is closed; staging is left empty."""
-    store = _store_from_log(spark, root, "promote_run_log")
+    store = store_from_log(spark, root, "promote_run_log")
     staging, history = store.read("staging"), store.read("history")
     closing = control.run_status(staging).select("pipeline_group_id")
     promoted = control.promote(staging)
@@ -175,7 +179,7 @@ def promote_run_log(spark: SparkSession, root: str) -> DataFrame:
 
 def close_run(spark: SparkSession, root: str) -> DataFrame:
     """Close each open run: stamp and promote its staged rows and append one run row; returns the run rows."""
-    store = _store_from_log(spark, root, "close_run")
+    store = store_from_log(spark, root, "close_run")
     return store.close_runs()
 
 
@@ -200,8 +204,6 @@ def incremental_extract(spark: SparkSession, root: str, db: str = "salesdb-core"
 
 def stand_in_source(spark: SparkSession, root: str, spec) -> DataFrame:
     """The operational table as of the last extract: each key's row with the greatest order column."""
-    from strata.operators.merge import latest_per_key
-
     rows = read_table(spark, root, spec.table).drop("source_file")
     return latest_per_key(rows, list(spec.keys), [spec.order_column])
 
@@ -209,8 +211,6 @@ def stand_in_source(spark: SparkSession, root: str, spec) -> DataFrame:
 def land_to_bronze(spark: SparkSession, root: str, run_ts: dt.datetime = dt.datetime(2026, 4, 1, 6, 0, 0),
                    spec=catalog.ORDER_HEADER) -> DataFrame:
     """Copy the source unchanged into a new timestamped bronze batch; returns the landed rows."""
-    from strata.sources.landing import land_batch
-
     lake = fresh_lake(spark, "land_to_bronze")
     source = stand_in_source(spark, root, spec)
     return land_batch(source, lake, "bronze", spec.schema_name, spec.source_name, run_ts)
@@ -236,8 +236,6 @@ def stage_rows(status: DataFrame, strategies: DataFrame, run: dict) -> DataFrame
     constants (ADFName, pipeline_name, pipeline_group_id,
     pipeline_trigger_type, source_type, db_name).
     """
-    from strata.functions.columns import truncated_seconds_between
-
     ok = status.where(F.col("status") == F.lit(control.SUCCEEDED))
     strat = strategies.where(F.col("DBName") == F.lit(run["db_name"])).select(
         F.col("SchemaName").alias("schema_name"), F.col("TableName").alias("table_name"),
@@ -273,7 +271,5 @@ def stage_rows(status: DataFrame, strategies: DataFrame, run: dict) -> DataFrame
 
 def run_status_notification(spark: SparkSession, root: str) -> DataFrame:
     """One status message per closed run, from the run log read as a stream."""
-    from strata.streaming.notifications import notify_runs
-
     apply_job_conf(spark)
     return notify_runs(spark, f"{root.rstrip('/')}/{RUN_LOG}.parquet", fresh_lake(spark, "notifications"))

@@ -24,15 +24,20 @@ import traceback
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import control, infer, inventory
+from strata.operators.watermarks import after_mark, parse_mark
 from strata.plans import quality, silver
+from strata.plans.control import stage_rows, stand_in_source, store_from_log
+from strata.plans.gold import build_gold
 from strata.session import apply_job_conf, fresh_lake
 from strata.sources import catalog
 from strata.sources.catalog import SourceSpec
+from strata.sources.landing import land_batch
 from strata.sources.tables import read_table
 
 COMMIT_SCHEMA = "source_name string, load_date date, source_file string, batch_ts timestamp, version string, committed_at timestamp"
@@ -133,6 +138,7 @@ def load_source(
     *,
     types: dict[str, str] | None = None,
     commit: bool = True,
+    landed: DataFrame | None = None,
 ) -> LoadResult:
     """Merge every pending daily batch of ``spec`` up to ``through`` into its silver table.
 
@@ -143,7 +149,7 @@ def load_source(
     """
     apply_job_conf(spark)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    landed = read_table(spark, root, spec.table)
+    landed = landed if landed is not None else read_table(spark, root, spec.table)
     last, current = lake.committed_state(spec.source_name)
     files_ = file_list(spark, landed)
     batches = [b for b in pending_batches(files_, last, through) if b["row_count"] > 0]
@@ -185,7 +191,7 @@ def load_source(
     merged.write.mode("overwrite").parquet(version)
     if obs.get["bad_rows"]:
         quality.write_quarantine(bad, f"{lake.path}/quarantine/{spec.schema_name}/{spec.source_name}")
-    profiles = quality.batch_profiles(spark, root, spec, start=first, end=final)
+    profiles = quality.batch_profiles(spark, root, spec, start=first, end=final, landed=landed)
     quality.write_profiles(profiles, f"{lake.path}/ProfileStats", source=spec.source_name)
     malformed = inventory.malformed_files(files_).where(F.col("load_date").between(F.lit(first), F.lit(final)))
     malformed.write.mode("overwrite").partitionBy("load_date").parquet(f"{lake.path}/malformed/{spec.source_name}")
@@ -304,3 +310,129 @@ def bronze_to_silver_restart(spark: SparkSession, root: str, stop_date: dt.date
     run_loads(spark, root, lake, stop_date + dt.timedelta(days=1), commit=False, only=only)
     run_loads(spark, root, lake, final_date, only=only)
     return lake.table(catalog.ORDER_DETAIL)
+
+
+# Run-level constants of the example staging run.
+EXAMPLE_RUN = {
+    "ADFName": "adf-lake-ingest-01",
+    "pipeline_name": "pl_copy_sql_table",
+    "pipeline_group_id": "run-2026-02-15",
+    "pipeline_trigger_type": "ScheduleTrigger",
+    "source_type": "SQL",
+    "db_name": "salesdb-core",
+}
+
+
+def batch_counts(spark: SparkSession, root: str, run_date: dt.date, sources=catalog.SQL_SOURCES) -> DataFrame:
+    """Per source with a daily batch in ``run_date``'s folder: rows in the batch and distinct keys.
+
+    Columns match the load status table: schema_name, table_name, status,
+    source_file, rows_read, keys_merged, pipeline_run_id, job_start_date,
+    job_end_date.
+    """
+    parts = []
+    for spec in sources:
+        landed = read_table(spark, root, spec.table)
+        chosen = silver.daily_batch_list(landed, run_date, run_date)
+        rows = inventory.rows_of_files(landed, chosen, carry=("load_date",))
+        parts.append(
+            rows.groupBy("source_file").agg(
+                F.count(F.lit(1)).alias("rows_read"),
+                F.count_distinct(*[F.col(k) for k in spec.keys]).alias("keys_merged"),
+            ).select(
+                F.lit(spec.schema_name).alias("schema_name"),
+                F.lit(spec.source_name).alias("table_name"),
+                F.lit(control.SUCCEEDED).alias("status"),
+                "source_file", "rows_read", "keys_merged",
+            )
+        )
+    counts = reduce(lambda a, b: a.unionByName(b), parts)
+    return counts.select(
+        "*",
+        F.expr("uuid()").alias("pipeline_run_id"),
+        F.current_timestamp().alias("job_start_date"),
+        F.current_timestamp().alias("job_end_date"),
+    )
+
+
+def stage_load_log(spark: SparkSession, root: str, run_date: dt.date = dt.date(2026, 2, 15),
+                   run: dict | None = None) -> DataFrame:
+    """Stage one run-log row per source loaded on ``run_date``; the run's status stays open.
+
+    Strategies come from the registry and run log; rows read and keys
+    written from the day's batches. The rows are appended to the staging
+    table of a run-log store and returned from it.
+    """
+    apply_job_conf(spark)
+    run = run or EXAMPLE_RUN
+    registry = read_table(spark, root, "source_registry")
+    log = read_table(spark, root, "load_history")
+    strategies = control.load_strategy(registry, log)
+    staged = stage_rows(batch_counts(spark, root, run_date), strategies, run)
+    store = store_from_log(spark, root, "stage_load_log")
+    store.stage(staged)
+    return store.read("staging").where(F.col("pipeline_group_id") == F.lit(run["pipeline_group_id"]))
+
+
+def daily_load_run(spark: SparkSession, root: str, run_ts: dt.datetime = dt.datetime(2026, 4, 1, 6, 0, 0),
+                   run: dict | None = None) -> DataFrame:
+    """The whole daily run; returns the run's rows of the run history (its loads and its run row).
+
+    1. Silver is brought up to date with every landed batch before the run.
+    2. Due SQL sources are picked from the registry and the run log.
+    3. Each due source is extracted after its stored watermark (the
+       operational table is stood in for by the latest version of each key)
+       and landed as a new timestamped bronze batch.
+    4. The new batches are merged into silver (profiles, quarantine and
+       commit included); one run-log row per load is staged.
+    5. Watermarks move forward to each loaded batch's high-water mark, only
+       after its silver write; the registry is written back.
+    6. Gold is rebuilt from the stored silver tables.
+    7. The run is closed: staged rows are stamped and promoted, a run row is
+       appended, and the run's status message is produced.
+    """
+    apply_job_conf(spark)
+    run = dict(run or {**EXAMPLE_RUN, "pipeline_group_id": f"run-{run_ts:%Y-%m-%d}"})
+    path = fresh_lake(spark, "daily_load_run")
+    lake = SilverLake(spark, path)
+    registry = read_table(spark, root, "source_registry")
+    log = read_table(spark, root, "load_history")
+
+    run_loads(spark, root, lake, run_ts.date() - dt.timedelta(days=1))
+
+    due = control.due_sources(registry, log, run_ts, run["source_type"]).where(
+        F.col("DBName") == F.lit(run["db_name"])
+    ).select("SchemaName", "TableName", parse_mark(F.col("WatermarkValue")).alias("mark")).collect()
+    statuses, marks = [], []
+    for row in due:
+        spec = catalog.BY_NAME.get(row["TableName"])
+        if spec is None or spec.schema_name != row["SchemaName"]:
+            continue
+        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        mark = F.lit(row["mark"]).cast("timestamp")
+        extract = after_mark(stand_in_source(spark, root, spec), spec.order_column, mark)
+        landed_rows = land_batch(extract, path, "bronze", spec.schema_name, spec.source_name, run_ts)
+        combined = read_table(spark, root, spec.table).unionByName(landed_rows)
+        result = load_source(spark, root, lake, spec, run_ts.date(), landed=combined)
+        ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        statuses.append((spec.schema_name, spec.source_name, result.status, result.source_file,
+                         result.rows_read, result.keys_merged, str(uuid.uuid4()), started, ended, result.message))
+        if result.status == control.SUCCEEDED:
+            high = landed_rows.agg(F.max(spec.order_column)).collect()[0][0]
+            if high is not None:
+                marks.append((spec.schema_name, spec.source_name, high))
+
+    status = spark.createDataFrame(statuses, STATUS_SCHEMA)
+    store = store_from_log(spark, root, "daily_load_run_log")
+    store.stage(stage_rows(status, control.load_strategy(registry, log), run))
+
+    new_marks = spark.createDataFrame(marks, "schema_name string, source_name string, high_watermark timestamp")
+    control.advance_watermarks(registry, new_marks).write.mode("overwrite").parquet(f"{path}/source_registry")
+
+    silver_tables = {spec.source_name: lake.table(spec) for spec in catalog.SQL_SOURCES}
+    if all(df is not None for df in silver_tables.values()):
+        build_gold(spark, silver_tables, f"{path}/gold", database="gold")
+
+    store.close_runs()
+    history = store.read("history")
+    return history.where(F.col("pipeline_group_id") == F.lit(run["pipeline_group_id"]))

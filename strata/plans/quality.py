@@ -95,14 +95,15 @@ def profile_table_approx(spark: SparkSession, root: str, spec: SourceSpec = cata
     return profile.profile(silver.silver_table(spark, root, spec), exact=False)
 
 
-def batch_profiles(spark: SparkSession, root: str, spec: SourceSpec, start=None, end=None) -> DataFrame:
+def batch_profiles(spark: SparkSession, root: str, spec: SourceSpec, start=None, end=None,
+                   landed: DataFrame | None = None) -> DataFrame:
     """Profile of each daily batch of ``spec`` as loaded (one row per key, filled, prefixed).
 
     Grouped by load date in one aggregation, with each column's NULL count
     before the fill beside the statistics.
     """
     apply_job_conf(spark)
-    rows = read_table(spark, root, spec.table)
+    rows = landed if landed is not None else read_table(spark, root, spec.table)
     chosen = silver.daily_batch_list(rows, start, end)
     picked = silver.inventory.rows_of_files(rows, chosen, carry=("load_date",)).drop("source_file")
     picked = picked.where(silver.has_keys(spec))

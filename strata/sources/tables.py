@@ -7,9 +7,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_READS: dict[tuple, DataFrame] = {}
+
+
+def _file_signature(spark: SparkSession, path: str) -> tuple | None:
+    """(length, modification time) of ``path`` if it is a single file, else None."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    if status.isDirectory():
+        return None
+    return status.getLen(), status.getModificationTime()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as Parquet under ``root`` (``{root}/{name}.parquet``)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as Parquet under ``root`` (``{root}/{name}.parquet``).
+
+    A table stored as one file is read once per session and reused while
+    the file's length and modification time stay the same; a table stored
+    as a folder is listed again on every read, so new files are always seen.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    signature = _file_signature(spark, path)
+    if signature is None:
+        return spark.read.parquet(path)
+    key = (id(spark), path, signature)
+    df = _READS.get(key)
+    if df is None:
+        df = spark.read.parquet(path)
+        _READS[key] = df
+    return df
 
 
 def read_landed_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
