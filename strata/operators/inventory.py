@@ -24,13 +24,22 @@ def file_inventory(landed: DataFrame, table_name: str | None = None) -> DataFram
     file_name, batch_ts, row_count.
     """
     counts = landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
-    path = F.col("source_file")
     cols = [F.col("source_file")]
     if table_name is not None:
         cols.append(F.lit(table_name).alias("table_name"))
-    cols += files.file_columns(path)
-    cols.append(F.col("row_count"))
-    return counts.select(*cols)
+    cols += per_file_columns()
+    return counts.select(*cols, "row_count")
+
+
+def per_file_columns() -> list:
+    """Path parts and batch time of an aggregated file row (with ``row_count``).
+
+    The expressions reference ``row_count`` (always positive), so filters on
+    them stay above the per-file aggregation and the parsing runs once per
+    file, not once per landed row.
+    """
+    path = F.when(F.col("row_count") > 0, F.col("source_file"))
+    return files.file_columns(path)
 
 
 def daily_batches(inventory: DataFrame) -> DataFrame:
@@ -69,8 +78,8 @@ def rows_of_files(landed: DataFrame, chosen: DataFrame, carry: tuple[str, ...] =
     ``chosen`` is file-level metadata: at most one row per landed file, and
     landed files are bounded by the extract schedule (a few per source and
     day), not by data volume. It is broadcast, so the large side is never
-    shuffled. Use ``checked=True`` for file lists without such a bound; they
-    are size-checked first and joined by shuffle when too large.
+    shuffled. For file lists without such a bound use
+    :func:`rows_of_files_checked`.
     """
     side = chosen.select("source_file", *carry)
     return landed.join(F.broadcast(side), "source_file", "inner")
@@ -92,21 +101,3 @@ def rows_in_folder(landed: DataFrame, day: dt.date) -> DataFrame:
     return landed.where(F.col("source_file").contains(marker)).withColumn(
         "load_date", F.lit(day)
     ).where(files.folder_date(F.col("source_file")) == F.lit(day))
-
-
-def batch_status(inventory: DataFrame, day: dt.date, sources: list[str]) -> DataFrame:
-    """Per source: ``Ready`` with its daily batch of ``day``, or ``Skipped``.
-
-    Skipped when the folder has no well-named file or the chosen batch has no
-    rows. Every source in ``sources`` gets a row.
-    """
-    spark = inventory.sparkSession
-    names = spark.createDataFrame([(s,) for s in sources], "source_name string")
-    batches = daily_batches(inventory).where(F.col("load_date") == F.lit(day))
-    joined = names.join(F.broadcast(batches), "source_name", "left")
-    ready = F.col("source_file").isNotNull() & (F.coalesce(F.col("row_count"), F.lit(0)) > 0)
-    return joined.select(
-        "source_name",
-        F.when(ready, F.lit("Ready")).otherwise(F.lit("Skipped")).alias("status"),
-        F.when(ready, F.col("source_file")).alias("source_file"),
-    )

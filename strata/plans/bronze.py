@@ -39,8 +39,7 @@ def landed_inventory(spark: SparkSession, root: str, sources=catalog.ALL_SOURCES
         read_table(spark, root, s.table).select("source_file", F.lit(s.table).alias("table_name")) for s in sources
     ])
     counts = paths.groupBy("source_file", "table_name").agg(F.count(F.lit(1)).alias("row_count"))
-    path = F.col("source_file")
-    return counts.select("source_file", "table_name", *files.file_columns(path), "row_count")
+    return counts.select("source_file", "table_name", *inventory.per_file_columns(), "row_count")
 
 
 def bronze_inventory(spark: SparkSession, root: str) -> DataFrame:

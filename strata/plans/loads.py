@@ -259,10 +259,6 @@ def run_loads(
             keyed = SourceSpec(spec.source_name, spec.table, tuple(declared), spec.schema_name,
                                spec.order_column, spec.prefix)
             result = load_source(spark, root, lake, keyed, run_date, commit=commit)
-            if result.status == control.SUCCEEDED and result.source_file is not None:
-                in_folder = f"/{run_date:%Y}/{run_date:%m}/{run_date:%d}/"
-                if in_folder not in result.source_file:
-                    result.status = "Skipped"
         except Exception as exc:  # isolate one source's failure from the others
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             result = LoadResult(spec.source_name, control.FAILED, started=now, ended=now,
