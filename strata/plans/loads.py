@@ -232,7 +232,7 @@ def run_loads(
     source_type: str = "SQL",
     commit: bool = True,
     only: tuple[str, ...] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Load every source of ``source_type`` up to ``run_date``; one status row per source.
 
@@ -388,6 +388,7 @@ def daily_load_run(spark: SparkSession, root: str, run_ts: dt.datetime = dt.date
        appended, and the run's status message is produced.
     """
     apply_job_conf(spark)
+    started_run = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run = dict(run or {**EXAMPLE_RUN, "pipeline_group_id": f"run-{run_ts:%Y-%m-%d}"})
     path = fresh_lake(spark, "daily_load_run")
     lake = SilverLake(spark, path)
@@ -429,6 +430,17 @@ def daily_load_run(spark: SparkSession, root: str, run_ts: dt.datetime = dt.date
     if all(df is not None for df in silver_tables.values()):
         build_gold(spark, silver_tables, f"{path}/gold", database="gold")
 
-    store.close_runs()
+    closed = store.close_runs().where(F.col("pipeline_group_id") == F.lit(run["pipeline_group_id"]))
+    if closed.limit(1).count() == 0:
+        # Nothing was due: the run still records itself, with no loads.
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = {c: None for c in control.RUN_LOG_COLUMNS}
+        row.update(ADFName=run["ADFName"], pipeline_name=control.RUN_PIPELINE,
+                   pipeline_group_id=run["pipeline_group_id"], pipeline_run_id=run["pipeline_group_id"],
+                   pipeline_trigger_type=run["pipeline_trigger_type"], job_start_date=started_run,
+                   job_end_date=now, job_duration=int(now.timestamp()) - int(started_run.timestamp()),
+                   pipeline_status=control.SUCCEEDED)
+        empty_run = spark.createDataFrame([tuple(row[c] for c in control.RUN_LOG_COLUMNS)], control.RUN_LOG_SCHEMA)
+        store.write(store.read("staging"), store.read("history").unionByName(empty_run))
     history = store.read("history")
     return history.where(F.col("pipeline_group_id") == F.lit(run["pipeline_group_id"]))
