@@ -58,6 +58,7 @@ def merge_batches(
     order_by: list[str] = (),
     user: str,
     allow_new_columns: bool = False,
+    small_batch: bool = False,
 ) -> DataFrame:
     """Merge any number of batches into ``target`` by ``keys``.
 
@@ -65,7 +66,20 @@ def merge_batches(
     the batch each row belongs to). ``target`` (or None for a first load)
     holds the data columns plus the four audit columns. Within one batch the
     row with the greatest ``order_by`` wins.
+
+    With ``small_batch`` (the caller has checked the batches are small), the
+    batches' distinct keys are broadcast: target rows without a batch key
+    pass through a broadcast anti-join untouched, and only target rows with
+    a batch key are aggregated with the batches. The target is then never
+    shuffled; the result is the same.
     """
+    if small_batch and target is not None:
+        batch_keys = F.broadcast(batches.select(*[_q(k) for k in keys]).distinct())
+        touched = target.join(batch_keys, keys, "left_semi")
+        untouched = target.join(batch_keys, keys, "left_anti")
+        merged = merge_batches(touched, batches, keys, load_ts=load_ts, order_by=order_by, user=user,
+                               allow_new_columns=allow_new_columns)
+        return untouched.select(*merged.columns).unionByName(merged)
     data = [c for c in batches.columns if c != load_ts]
     missing = [k for k in keys if k not in data]
     if not keys or missing:

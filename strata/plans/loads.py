@@ -40,6 +40,10 @@ from strata.sources.catalog import SourceSpec
 from strata.sources.landing import land_batch
 from strata.sources.tables import read_table
 
+# Batches with at most this many rows (known from the file inventory) are
+# merged by broadcasting their keys, so the silver target is not shuffled.
+SMALL_BATCH_ROWS = 2_000_000
+
 COMMIT_SCHEMA = "source_name string, load_date date, source_file string, batch_ts timestamp, version string, committed_at timestamp"
 STATUS_SCHEMA = (
     "schema_name string, table_name string, status string, source_file string, rows_read bigint, "
@@ -183,7 +187,8 @@ def load_source(
         picked = counted.where(~bad_flag)
     cleaned = silver.clean_batch(picked, spec)
     target = spark.read.parquet(current) if current else None
-    merged = silver.merge_into(target, cleaned, spec)
+    small = sum(int(b["row_count"]) for b in batches) <= SMALL_BATCH_ROWS
+    merged = silver.merge_into(target, cleaned, spec, small_batch=small)
     merged_obs = Observation(f"keys_{spec.source_name}_{uuid.uuid4().hex[:6]}")
     last_ts = batches[-1]["batch_ts"]
     merged = merged.observe(merged_obs, F.count_if(F.col("last_updated_date") == F.lit(last_ts)).alias("keys_merged"))

@@ -19,7 +19,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import AUDIT_COLUMNS
 from strata.operators import cleanse, infer, inventory, merge
 from strata.session import apply_job_conf
 from strata.sources import catalog
@@ -96,8 +95,13 @@ def batch_rows(
     return clean_batch(picked, spec)
 
 
-def merge_into(target: DataFrame | None, cleaned: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Merge cleaned batch rows (any number of batches) into ``target``."""
+def merge_into(target: DataFrame | None, cleaned: DataFrame, spec: SourceSpec, small_batch: bool = False) -> DataFrame:
+    """Merge cleaned batch rows (any number of batches) into ``target``.
+
+    ``small_batch`` selects the broadcast merge (see
+    :func:`strata.operators.merge.merge_batches`); the caller vouches for the
+    batch size.
+    """
     return merge.merge_batches(
         target,
         cleaned.drop("load_date"),
@@ -105,6 +109,7 @@ def merge_into(target: DataFrame | None, cleaned: DataFrame, spec: SourceSpec) -
         load_ts="batch_ts",
         order_by=[spec.prefix + spec.order_column],
         user=catalog.USER,
+        small_batch=small_batch,
     )
 
 
@@ -120,10 +125,6 @@ def silver_table(
     return merge_into(None, batch_rows(spark, root, spec, start, end), spec)
 
 
-def silver_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in AUDIT_COLUMNS]
-
-
 # Silver tables by source, as pure plans over the landed tables.
 
 def silver_customer(spark: SparkSession, root: str) -> DataFrame:

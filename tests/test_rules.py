@@ -279,3 +279,13 @@ def test_distinct_sample_keeps_smallest_values(spark):
     a = sorted(r["value"] for r in got.where("column_name = 'a'").collect())
     assert a == [f"{i:03d}" for i in range(100)]
     assert sorted(r["value"] for r in got.where("column_name = 'b'").collect()) == [" x", "x"]
+
+
+def test_small_batch_merge_equals_full_merge(spark):
+    target, batch = target_and_batch(spark)
+    stamped = batch.withColumn("ts", F.lit(T1))
+    full = merge.merge_batches(target, stamped, ["k"], load_ts="ts", user="etl")
+    small = merge.merge_batches(target, stamped, ["k"], load_ts="ts", user="etl", small_batch=True)
+    assert sorted(full.collect()) == sorted(small.collect())
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
