@@ -53,6 +53,16 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
+REGISTRY_SCHEMA = ", ".join(f"{c} string" for c in REGISTRY_COLUMNS)
+
+
+def declare_sources(spark, rows: list[dict], registry: DataFrame | None = None) -> DataFrame:
+    """Registry rows for new sources (missing fields NULL; the watermark starts NULL), appended to ``registry``."""
+    values = [tuple(r.get(c) for c in REGISTRY_COLUMNS) for r in rows]
+    new = spark.createDataFrame(values, REGISTRY_SCHEMA)
+    return new if registry is None else registry.unionByName(new, allowMissingColumns=True)
+
+
 def registry_keys(registry: DataFrame) -> DataFrame:
     """Per registry row: source name, column prefix and prefixed merge keys.
 

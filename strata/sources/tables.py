@@ -42,19 +42,46 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
-def read_landed_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_landed_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                        skip_unreadable: bool = False) -> DataFrame:
     """Read every Parquet file below ``path`` and tag rows with their file's path.
 
     ``source_file`` comes from the hidden ``_metadata`` column, so the path of
-    each landed file is known without listing files on the driver.
+    each landed file is known without listing files on the driver. With
+    ``skip_unreadable`` corrupt files are skipped instead of failing the read;
+    :func:`unreadable_files` then names them.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
+    if skip_unreadable:
+        reader = reader.option("ignoreCorruptFiles", "true")
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(path)
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
+def landed_file_list(spark: SparkSession, path: str, pattern: str = "*.parquet") -> DataFrame:
+    """Every file below ``path`` matching ``pattern``: path and length, without reading contents."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+        .load(path)
+    )
+    return files.select(F.col("path").alias("source_file"), "length")
+
+
+def unreadable_files(listed: DataFrame, rows: DataFrame) -> DataFrame:
+    """Listed files that gave no rows: unreadable (or empty) files to quarantine.
+
+    ``listed`` is :func:`landed_file_list`; ``rows`` the rows read with
+    ``source_file``. Valid files without rows show up as well, so a caller
+    can tell them apart by ``length``.
+    """
+    read = rows.select("source_file").distinct()
+    return listed.join(read, "source_file", "left_anti")
+
+
 def read_landed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read CSV files below ``path`` with a header, every column as text.
 

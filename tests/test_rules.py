@@ -289,3 +289,26 @@ def test_small_batch_merge_equals_full_merge(spark):
     assert sorted(full.collect()) == sorted(small.collect())
     plan = small._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_declared_sources_append_to_registry(spark):
+    first = control.declare_sources(spark, [{"DBName": "db", "SchemaName": "s", "TableName": "A", "SourceType": "SQL",
+                                             "PrimaryKeyColumns": "AID", "WatermarkColumn": "ModifiedDate"}])
+    both = control.declare_sources(spark, [{"SchemaName": "f", "FileName": "B.csv", "SourceType": "File"}], first)
+    rows = {(r["TableName"] or r["FileName"]): r for r in both.collect()}
+    assert set(rows) == {"A", "B.csv"} and rows["A"]["WatermarkValue"] is None
+    keys = {r["source_name"]: r["key_columns"] for r in control.registry_keys(both).collect()}
+    assert keys == {"A": ["a_AID"], "B": None}
+
+
+def test_unreadable_parquet_files_are_named(spark, tmp_path):
+    from strata.sources.tables import landed_file_list, read_landed_parquet, unreadable_files
+
+    good = tmp_path / "landed" / "2026" / "01" / "01"
+    spark.createDataFrame([(1, "x")], "k int, v string").coalesce(1).write.parquet(str(good))
+    # A made-up corrupt file: bytes that are not Parquet.
+    (tmp_path / "landed" / "broken.parquet").write_bytes(b"not a parquet file")
+    rows = read_landed_parquet(spark, str(tmp_path / "landed"), schema=None, skip_unreadable=True)
+    bad = unreadable_files(landed_file_list(spark, str(tmp_path / "landed")), rows).collect()
+    assert rows.count() == 1
+    assert [r["source_file"].endswith("broken.parquet") for r in bad] == [True]
