@@ -196,7 +196,7 @@ def load_source(
     merged.write.mode("overwrite").parquet(version)
     if obs.get["bad_rows"]:
         quality.write_quarantine(bad, f"{lake.path}/quarantine/{spec.schema_name}/{spec.source_name}")
-    profiles = quality.batch_profiles(spark, root, spec, start=first, end=final, landed=landed)
+    profiles = quality.batch_profiles(spark, root, spec, landed=landed, chosen=batch_list)
     quality.write_profiles(profiles, f"{lake.path}/ProfileStats", source=spec.source_name)
     malformed = inventory.malformed_files(files_).where(F.col("load_date").between(F.lit(first), F.lit(final)))
     malformed.write.mode("overwrite").partitionBy("load_date").parquet(f"{lake.path}/malformed/{spec.source_name}")

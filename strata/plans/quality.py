@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,15 +96,17 @@ def profile_table_approx(spark: SparkSession, root: str, spec: SourceSpec = cata
 
 
 def batch_profiles(spark: SparkSession, root: str, spec: SourceSpec, start=None, end=None,
-                   landed: DataFrame | None = None) -> DataFrame:
+                   landed: DataFrame | None = None, chosen: DataFrame | None = None) -> DataFrame:
     """Profile of each daily batch of ``spec`` as loaded (one row per key, filled, prefixed).
 
     Grouped by load date in one aggregation, with each column's NULL count
-    before the fill beside the statistics.
+    before the fill beside the statistics. ``chosen`` (source_file,
+    load_date) names the batches when the caller already knows them.
     """
     apply_job_conf(spark)
     rows = landed if landed is not None else read_table(spark, root, spec.table)
-    chosen = silver.daily_batch_list(rows, start, end)
+    if chosen is None:
+        chosen = silver.daily_batch_list(rows, start, end)
     picked = silver.inventory.rows_of_files(rows, chosen, carry=("load_date",)).drop("source_file")
     picked = picked.where(silver.has_keys(spec))
     prefixed = cleanse.prefix_columns(picked, prefix=spec.prefix, keep=("load_date",))
@@ -135,12 +137,19 @@ def write_profiles(profiles: DataFrame, path: str, source: str | None = None) ->
     profiles.write.mode("overwrite").partitionBy("source_name", "load_date").parquet(path)
 
 
-def daily_batch_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Profiles of every daily batch of every SQL source, written one partition per source and date."""
-    parts = [batch_profiles(spark, root, spec) for spec in catalog.SQL_SOURCES]
-    all_profiles = reduce(lambda a, b: a.unionByName(b), parts)
+def daily_batch_profiles(spark: SparkSession, root: str, parallelism: int = 8) -> DataFrame:
+    """Profiles of every daily batch of every SQL source, written one partition per source and date.
+
+    Each source's profiles are computed and written by its own job, the jobs
+    running concurrently.
+    """
     path = f"{fresh_lake(spark, 'profiles')}/ProfileStats"
-    write_profiles(all_profiles, path)
+
+    def write(spec: SourceSpec) -> None:
+        write_profiles(batch_profiles(spark, root, spec), path, source=spec.source_name)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(write, catalog.SQL_SOURCES))
     stored = spark.read.parquet(path)
     return stored.select(
         "source_name", F.col("load_date").cast("date").alias("load_date"), *PROFILE_OUTPUT, "null_count_before_fill"

@@ -14,10 +14,13 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
+# Shared pieces used by other files, not jobs of their own.
+FRAGMENTS = ("landed_files", "csv_checked")
+
 
 def names() -> list[str]:
     """Jobs with reference SQL (helper fragments excluded)."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "landed_files")
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in FRAGMENTS)
 
 
 def load(name: str) -> str:
