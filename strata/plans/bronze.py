@@ -107,7 +107,22 @@ def high_watermark(spark: SparkSession, root: str) -> DataFrame:
             "high_watermark",
         )
 
-    parts = [mark(_daily_rows(spark, root, spec), spec) for spec in catalog.SQL_SOURCES]
+    # The SQL sources in one plan: one file inventory and one aggregation over
+    # the union of their (source_file, ModifiedDate) columns.
+    rows = _union([
+        read_table(spark, root, spec.table).select(
+            F.lit(spec.schema_name).alias("schema_name"),
+            F.lit(spec.source_name).alias("source_name"),
+            "source_file",
+            F.col(spec.order_column).alias("_mark_value"),
+        )
+        for spec in catalog.SQL_SOURCES
+    ])
+    counts = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
+    inv = counts.select("source_file", *inventory.per_file_columns(), "row_count")
+    picked = inventory.rows_of_files(rows, inventory.daily_batches(inv), carry=())
+    sql_marks = picked.groupBy("schema_name", "source_name").agg(F.max("_mark_value").alias("high_watermark"))
+    parts = [sql_marks]
     spec = catalog.CUSTOMER_DEMO
     types = silver.csv_types(spark, root, spec)
     accepted = infer.accepted_rows(silver.checked_csv_rows(_daily_rows(spark, root, spec), types, spec))
@@ -132,15 +147,30 @@ def watermark_progression(spark: SparkSession, root: str, spec: SourceSpec = cat
 
 
 def late_rows_missed(spark: SparkSession, root: str) -> DataFrame:
-    """Per bronze file: rows a watermark extract would have missed, and their distinct keys."""
+    """Per bronze file: rows a watermark extract would have missed, and their distinct keys.
+
+    All tables are handled by one plan over their union: each row carries its
+    table name, ModifiedDate and its key encoded as one text value, so the
+    per-file marks, the join and the counts run once, not once per table.
+    """
     apply_job_conf(spark)
-    parts = []
-    for spec in catalog.SQL_SOURCES:
-        rows = read_table(spark, root, spec.table)
-        files_ = inventory.file_inventory(rows).where(F.col("batch_ts").isNotNull()).select("source_file", "batch_ts")
-        late = watermarks.late_rows_per_file(rows, files_, list(spec.keys), spec.order_column)
-        parts.append(late.select(F.lit(spec.table).alias("table_name"), "source_file", "rows", "late_rows", "late_keys"))
-    return _union(parts)
+    rows = _union([
+        read_table(spark, root, spec.table).select(
+            F.lit(spec.table).alias("table_name"),
+            "source_file",
+            F.col(spec.order_column).alias("ModifiedDate"),
+            F.to_json(F.struct(*spec.keys)).alias("_key"),
+        )
+        for spec in catalog.SQL_SOURCES
+    ])
+    counts = rows.groupBy("table_name", "source_file").agg(F.count(F.lit(1)).alias("row_count"))
+    files_ = counts.select("table_name", "source_file", *inventory.per_file_columns()).where(
+        F.col("batch_ts").isNotNull()
+    ).select("table_name", "source_file", "batch_ts")
+    late = watermarks.late_rows_per_file(rows, files_, ["_key"], "ModifiedDate", partition=["table_name"])
+    return late.join(files_.select("table_name", "source_file"), "source_file").select(
+        "table_name", "source_file", "rows", "late_rows", "late_keys"
+    )
 
 
 def batch_duplicate_keys(spark: SparkSession, root: str, spec: SourceSpec = catalog.ORDER_DETAIL) -> DataFrame:
