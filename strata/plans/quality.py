@@ -16,6 +16,11 @@ from strata.sources.catalog import SourceSpec
 from strata.sources.tables import read_table
 
 PROFILE_OUTPUT = list(profile.PROFILE_COLUMNS)
+STORED_PROFILE_SCHEMA = (
+    "column_name string, min_value string, max_value string, distinct_count bigint, null_count bigint, "
+    "std_dev double, mean_value double, sum_value double, null_count_before_fill bigint, "
+    "source_name string, load_date date"
+)
 
 
 def null_counts(spark: SparkSession, root: str, spec: SourceSpec = catalog.ORDER_HEADER) -> DataFrame:
@@ -82,7 +87,8 @@ def bad_record_quarantine(spark: SparkSession, root: str, spec: SourceSpec = cat
     bad = infer.quarantined_rows(_checked(spark, root, spec))
     path = f"{fresh_lake(spark, 'quarantine')}/{spec.schema_name}/{spec.source_name}"
     write_quarantine(bad, path)
-    return spark.read.parquet(path).select(*bad.columns)
+    # The schema is given: a run without bad rows writes no data files.
+    return spark.read.schema(bad.schema).parquet(path).select(*bad.columns)
 
 
 def profile_table(spark: SparkSession, root: str, spec: SourceSpec = catalog.ORDER_HEADER) -> DataFrame:
@@ -150,10 +156,10 @@ def daily_batch_profiles(spark: SparkSession, root: str, parallelism: int = 8) -
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(write, catalog.SQL_SOURCES))
-    stored = spark.read.parquet(path)
-    return stored.select(
-        "source_name", F.col("load_date").cast("date").alias("load_date"), *PROFILE_OUTPUT, "null_count_before_fill"
-    )
+    # The schema is given, partition columns included: sources without any
+    # daily batch write no files.
+    stored = spark.read.schema(STORED_PROFILE_SCHEMA).parquet(path)
+    return stored.select("source_name", "load_date", *PROFILE_OUTPUT, "null_count_before_fill")
 
 
 def schema_drift(spark: SparkSession, root: str, spec: SourceSpec = catalog.CUSTOMER_DEMO) -> DataFrame:
