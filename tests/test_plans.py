@@ -39,3 +39,17 @@ def test_profile_reads_the_table_once_per_branch(spark, sf0001):
 def test_daily_batch_selection_is_broadcast(spark, sf0001):
     text = plan_text(silver.silver_order_detail(spark, sf0001))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_bucketed_silver_joins_without_shuffle(spark, sf0001, tmp_path):
+    from strata.operators import star
+
+    tables = gold.write_silver_tables(spark, sf0001, str(tmp_path / "silver"), buckets=4, database="silver_test")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = star.sales_dimension(tables["SalesOrderHeader"], tables["SalesOrderDetail"])
+        text = joined._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in text and "Exchange" not in text
