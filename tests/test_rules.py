@@ -312,3 +312,19 @@ def test_unreadable_parquet_files_are_named(spark, tmp_path):
     bad = unreadable_files(landed_file_list(spark, str(tmp_path / "landed")), rows).collect()
     assert rows.count() == 1
     assert [r["source_file"].endswith("broken.parquet") for r in bad] == [True]
+
+
+def test_approximate_profile_is_close_and_exact_when_small(spark, sf001):
+    from strata.plans import quality
+
+    exact = {r["column_name"]: r for r in quality.profile_table(spark, sf001).collect()}
+    approx = {r["column_name"]: r for r in quality.profile_table_approx(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    for name, e in exact.items():
+        a = approx[name]
+        if e["distinct_count"] <= 100:
+            assert a["distinct_count"] == e["distinct_count"]
+        else:
+            assert abs(a["distinct_count"] - e["distinct_count"]) <= 0.1 * e["distinct_count"]
+        for field in ("min_value", "max_value", "null_count", "std_dev", "mean_value", "sum_value"):
+            assert a[field] == e[field]
