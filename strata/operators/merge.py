@@ -184,3 +184,23 @@ def merge_outcomes(batch_keys: DataFrame, keys: list[str], batch_col: str = "loa
         "inserted",
         (before - F.col("updated")).cast("bigint").alias("untouched"),
     )
+
+
+def version_history(batches: DataFrame, keys: list[str], *, load_ts: str, order_by: list[str] = ()) -> DataFrame:
+    """Type-2 history: one row per key and batch holding it, valid from that batch to the next one.
+
+    ``batches`` holds data rows plus ``load_ts``. Inside a batch the row with
+    the greatest ``order_by`` is the key's version (ties decided by the row).
+    Versions are first reduced to one row per (batch, key) by a map-side
+    combined aggregation, so the window that links consecutive versions sees
+    at most one row per batch for each key, however many raw rows a key has.
+    """
+    one = latest_per_key(batches, [load_ts, *keys], list(order_by))
+    w = Window.partitionBy(*[_q(k) for k in keys]).orderBy(_q(load_ts))
+    return one.select(
+        "*",
+        _q(load_ts).alias("valid_from"),
+        F.lead(_q(load_ts)).over(w).alias("valid_to"),
+        F.lead(_q(load_ts)).over(w).isNull().alias("is_current"),
+        F.row_number().over(w).alias("version"),
+    ).drop(load_ts)

@@ -175,3 +175,19 @@ def silver_order_detail(spark: SparkSession, root: str) -> DataFrame:
 def silver_customer_demo(spark: SparkSession, root: str) -> DataFrame:
     """The customer CSV source typed by inference, quarantined rows left out, merged by csd_CustomerID."""
     return silver_table(spark, root, catalog.CUSTOMER_DEMO)
+
+
+def order_header_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every daily version of each silver order header, with validity (a type-2 history).
+
+    One row per order and daily batch that held it: the batch's version of
+    the row (cleaned and prefixed like silver), valid_from = that batch's
+    time, valid_to = the next batch holding the order (NULL for the current
+    version), is_current and a version number. The last version of each
+    order equals its row in ``silver_order_header``.
+    """
+    apply_job_conf(spark)
+    spec = catalog.ORDER_HEADER
+    cleaned = batch_rows(spark, root, spec).drop("load_date")
+    return merge.version_history(cleaned, spec.prefixed_keys, load_ts="batch_ts",
+                                 order_by=[spec.prefix + spec.order_column])

@@ -328,3 +328,13 @@ def test_approximate_profile_is_close_and_exact_when_small(spark, sf001):
             assert abs(a["distinct_count"] - e["distinct_count"]) <= 0.1 * e["distinct_count"]
         for field in ("min_value", "max_value", "null_count", "std_dev", "mean_value", "sum_value"):
             assert a[field] == e[field]
+
+
+def test_current_history_versions_equal_silver(spark, sf001):
+    from strata.plans import silver
+
+    history = silver.order_header_history(spark, sf001)
+    current = history.where("is_current").drop("valid_to", "is_current", "version", "valid_from")
+    table = silver.silver_order_header(spark, sf001)
+    data = [c for c in table.columns if c not in ("created_by", "created_date", "last_updated_by", "last_updated_date")]
+    assert sorted(current.select(*data).collect()) == sorted(table.select(*data).collect())
