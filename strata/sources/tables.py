@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         return spark.read.parquet(path)
     key = (id(spark), path, signature)
     df = _READS.get(key)
-    if df is None:
+    if df is None or df.sparkSession is not spark:
         df = spark.read.parquet(path)
         _READS[key] = df
     return df
