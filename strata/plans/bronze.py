@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import files
 from strata.operators import cleanse, infer, inventory, merge, watermarks
 from strata.plans import silver
 from strata.session import apply_job_conf
@@ -217,8 +216,3 @@ def upsert(spark: SparkSession, root: str, day: dt.date = EXAMPLE_DATE,
         target, batch, spec.prefixed_keys, load_ts="batch_ts",
         order_by=[spec.prefix + spec.order_column], user=catalog.USER,
     )
-
-
-def batch_path_for(source: str, schema: str, zone: str, ts: dt.datetime, ext: str = "parquet") -> str:
-    """Relative path of a new batch of ``source`` taken at ``ts``."""
-    return files.batch_path(zone, schema, source, ts.strftime("%Y-%m-%d_%H-%M-%S"), ext)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -96,15 +95,3 @@ def lake_root(spark: SparkSession) -> str:
 def fresh_lake(spark: SparkSession, name: str) -> str:
     """A new, empty lake folder for one run of a job (never reused)."""
     return f"{lake_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def shuffle_partitions_for(total_bytes: int, target_bytes: int = 128 << 20) -> int:
-    """Shuffle partition count that keeps each partition near ``target_bytes``."""
-    return max(1, -(-int(total_bytes) // target_bytes))
-
-
-def env_cpus(default: int = 8) -> int:
-    try:
-        return int(os.environ.get("BENCH_CPUS", default))
-    except ValueError:
-        return default

@@ -52,12 +52,3 @@ def current_messages(spark: SparkSession, outbox_path: str) -> DataFrame:
     outbox = spark.read.parquet(outbox_path)
     w = Window.partitionBy(RUN_KEY).orderBy(F.col("epoch").desc())
     return outbox.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "epoch")
-
-
-def render_message(row) -> str:
-    """Plain-text body of a run status message."""
-    return (
-        f"Run {row[RUN_KEY]} of {row['data_factory']}: {row['status']} "
-        f"({row['loads']} loads, {row['failed_loads']} failed), "
-        f"{row['job_start_date']} to {row['job_end_date']}"
-    )

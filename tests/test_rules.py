@@ -338,3 +338,34 @@ def test_current_history_versions_equal_silver(spark, sf001):
     table = silver.silver_order_header(spark, sf001)
     data = [c for c in table.columns if c not in ("created_by", "created_date", "last_updated_by", "last_updated_date")]
     assert sorted(current.select(*data).collect()) == sorted(table.select(*data).collect())
+
+
+def test_bounded_broadcast_checks_the_row_count(spark):
+    from strata.functions.joins import bounded_broadcast
+
+    small = spark.range(10)
+    big = spark.range(50)
+    hinted = bounded_broadcast(small, 20)
+    assert hinted is not small and sorted(r[0] for r in hinted.collect()) == list(range(10))
+    assert "BroadcastHashJoin" in small.join(hinted, "id")._jdf.queryExecution().executedPlan().toString()
+    assert bounded_broadcast(big, 20) is big
+
+
+def test_audit_columns_for_a_fresh_insert(spark):
+    df = cleanse.with_audit_columns(spark.createDataFrame([(1,)], "k int"), "etl", T0)
+    assert df.collect()[0].asDict() == {
+        "k": 1, "created_by": "etl", "created_date": T0, "last_updated_by": "etl", "last_updated_date": T0,
+    }
+
+
+def test_landed_csv_reads_every_column_as_text(spark, tmp_path):
+    from strata.sources.tables import read_landed_csv
+
+    folder = tmp_path / "landing" / "2026" / "01" / "02"
+    folder.mkdir(parents=True)
+    # Made-up rows for the test, including a padded key and an empty value.
+    (folder / "Demo_2026-01-02_03-04-05.csv").write_text("CustomerID,Timestamp\n 007,2026-01-02\n8,\n")
+    df = read_landed_csv(spark, str(tmp_path / "landing"), ["CustomerID", "Timestamp"])
+    rows = sorted((r["CustomerID"], r["Timestamp"]) for r in df.collect())
+    assert rows == [(" 007", "2026-01-02"), ("8", None)]
+    assert all(r["source_file"].endswith("Demo_2026-01-02_03-04-05.csv") for r in df.collect())
