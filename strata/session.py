@@ -49,6 +49,10 @@ def build_session(
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
+    if master.startswith("local") and "spark.sql.warehouse.dir" not in conf:
+        # A local session keeps its catalog folder out of the working directory;
+        # on a cluster the configured warehouse is used as is.
+        conf["spark.sql.warehouse.dir"] = tempfile.mkdtemp(prefix="strata-warehouse-")
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
