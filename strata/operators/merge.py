@@ -79,6 +79,9 @@ def merge_batches(
         untouched = target.join(batch_keys, keys, "left_anti")
         merged = merge_batches(touched, batches, keys, load_ts=load_ts, order_by=order_by, user=user,
                                allow_new_columns=allow_new_columns)
+        for c in merged.columns:
+            if c not in untouched.columns:
+                untouched = untouched.withColumn(c, F.lit(None).cast(merged.schema[c].dataType))
         return untouched.select(*merged.columns).unionByName(merged)
     data = [c for c in batches.columns if c != load_ts]
     missing = [k for k in keys if k not in data]

@@ -65,3 +65,20 @@ def test_stage_and_close(spark, sf0001):
     assert staged.where(F.col("job_end_date") < F.col("job_start_date")).count() == 0
     runs = control.close_run(spark, sf0001)
     assert runs.where(F.col("pipeline_name") != "pl_master_ingest").count() == 0
+
+
+def test_staged_counts_match_the_day_batches(spark, sf001):
+    from tests.helpers import duckdb_views
+
+    from strata.plans import reference_sql
+
+    staged = {r["table_name"]: r for r in loads.stage_load_log(spark, sf001).collect()}
+    con = duckdb_views(sf001)
+    rel = con.sql(reference_sql.load("bronze_to_silver"))
+    expected = {r[1]: r for r in rel.fetchall() if r[2] == "Succeeded"}
+    assert set(staged) == set(expected)
+    for name, row in staged.items():
+        assert (row["data_read"], row["data_written"]) == (expected[name][4], expected[name][5])
+        assert (row["files_read"], row["files_written"], row["file_name"]) == (1, 1, None)
+        assert row["acquisition_strategy"] in ("Full Load", "Incremental Load")
+        assert row["job_duration"] >= 0

@@ -369,3 +369,15 @@ def test_landed_csv_reads_every_column_as_text(spark, tmp_path):
     rows = sorted((r["CustomerID"], r["Timestamp"]) for r in df.collect())
     assert rows == [(" 007", "2026-01-02"), ("8", None)]
     assert all(r["source_file"].endswith("Demo_2026-01-02_03-04-05.csv") for r in df.collect())
+
+
+def test_small_batch_merge_with_a_new_column(spark):
+    target, batch = target_and_batch(spark)
+    stamped = batch.withColumn("extra", F.lit("x")).withColumn("ts", F.lit(T1))
+    with pytest.raises(ValueError):
+        merge.merge_batches(target, stamped, ["k"], load_ts="ts", user="etl")
+    full = merge.merge_batches(target, stamped, ["k"], load_ts="ts", user="etl", allow_new_columns=True)
+    small = merge.merge_batches(target, stamped, ["k"], load_ts="ts", user="etl", allow_new_columns=True,
+                                small_batch=True)
+    assert sorted(full.collect()) == sorted(small.collect())
+    assert {r["k"]: r["extra"] for r in small.collect()} == {1: None, 2: "x", 3: "x"}
