@@ -82,3 +82,13 @@ def test_staged_counts_match_the_day_batches(spark, sf001):
         assert (row["files_read"], row["files_written"], row["file_name"]) == (1, 1, None)
         assert row["acquisition_strategy"] in ("Full Load", "Incremental Load")
         assert row["job_duration"] >= 0
+
+
+def test_notification_stream_restart_changes_nothing(spark, sf0001):
+    from strata.streaming.notifications import notify_runs
+
+    work = fresh_lake(spark, "notify")
+    log = f"{sf0001}/load_history.parquet"
+    first = sorted_rows(notify_runs(spark, log, work))
+    second = sorted_rows(notify_runs(spark, log, work))
+    assert first == second and len(first) > 0
