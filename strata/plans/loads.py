@@ -296,21 +296,28 @@ def bronze_to_silver(spark: SparkSession, root: str, run_date: dt.date = dt.date
     return status.select("schema_name", "table_name", "status", "source_file", "rows_read", "keys_merged")
 
 
-def bronze_to_silver_restart(spark: SparkSession, root: str, stop_date: dt.date = dt.date(2026, 2, 10),
-                             final_date: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
-    """Daily loads stopped part-way and restarted reach the same silver as an uninterrupted run.
+def run_with_restart(spark: SparkSession, root: str, stop_date: dt.date, final_date: dt.date) -> SilverLake:
+    """Daily loads of every SQL source, stopped part-way and restarted; returns the lake.
 
     Runs the loads through ``stop_date``, then a run for the next date that
     writes its new versions but stops before committing them, then restarts
-    and runs through ``final_date``. Runs the order-line source only (every
-    source loads the same way). Returns the final order-line silver table.
+    and runs through ``final_date``.
     """
     lake = SilverLake(spark, fresh_lake(spark, "bronze_to_silver_restart"))
-    only = (catalog.ORDER_DETAIL.source_name,)
-    run_loads(spark, root, lake, stop_date, only=only)
-    run_loads(spark, root, lake, stop_date + dt.timedelta(days=1), commit=False, only=only)
-    run_loads(spark, root, lake, final_date, only=only)
-    return lake.table(catalog.ORDER_DETAIL)
+    run_loads(spark, root, lake, stop_date)
+    run_loads(spark, root, lake, stop_date + dt.timedelta(days=1), commit=False)
+    run_loads(spark, root, lake, final_date)
+    return lake
+
+
+def bronze_to_silver_restart(spark: SparkSession, root: str, stop_date: dt.date = dt.date(2026, 2, 10),
+                             final_date: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
+    """Daily loads stopped part-way and restarted reach the same silver as an uninterrupted run.
+
+    Every SQL source is loaded through the stop and the restart; the
+    returned rows are the final order-line silver table.
+    """
+    return run_with_restart(spark, root, stop_date, final_date).table(catalog.ORDER_DETAIL)
 
 
 # Run-level constants of the example staging run.

@@ -14,11 +14,12 @@ def sorted_rows(df):
 
 
 def test_restart_equals_uninterrupted_silver(spark, sf0001):
-    restarted = loads.bronze_to_silver_restart(spark, sf0001)
-    expected = silver.silver_order_detail(spark, sf0001)
-    assert restarted.columns == expected.columns
-    keys = ["sod_SalesOrderID", "sod_SalesOrderDetailID", "created_date", "last_updated_date", "sod_ModifiedDate"]
-    assert sorted_rows(restarted.select(*keys)) == sorted_rows(expected.select(*keys))
+    lake = loads.run_with_restart(spark, sf0001, dt.date(2026, 2, 10), dt.date(2026, 3, 31))
+    for spec in catalog.SQL_SOURCES:
+        restarted = lake.table(spec)
+        expected = silver.silver_table(spark, sf0001, spec)
+        assert restarted.columns == expected.columns
+        assert sorted_rows(restarted) == sorted_rows(expected), spec.source_name
 
 
 def test_rerun_of_a_loaded_date_changes_nothing(spark, sf0001):
