@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, language, packing, secrets, toxicity
+from strata.llm import exact_dedup, language, packing, secrets, shingle_join, toxicity
 from strata.session import checkpoint_root
 
 DIGEST_BUCKETS = 32
@@ -72,3 +72,8 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_documents(_table(spark, root, "documents"), vocabulary, end_id=2, size=1024)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents whose word 5-grams have a Jaccard similarity of 0.8 or more."""
+    return shingle_join.similar_documents(_table(spark, root, "documents"), threshold=80)
