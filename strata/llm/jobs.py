@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, language, packing, secrets, shingle_join, toxicity
+from strata.llm import exact_dedup, language, neighbours, packing, page_text, secrets, shingle_join, toxicity
 from strata.session import checkpoint_root
 
 DIGEST_BUCKETS = 32
@@ -77,3 +77,14 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents whose word 5-grams have a Jaccard similarity of 0.8 or more."""
     return shingle_join.similar_documents(_table(spark, root, "documents"), threshold=80)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return page_text.extract(_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors, among all, of every twentieth embedding."""
+    vectors = neighbours.usable(_table(spark, root, "embeddings"), "vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where(F.col("id") % 20 == 0), k=20)
