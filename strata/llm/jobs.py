@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, language, neighbours, packing, page_text, secrets, shingle_join, toxicity
+from strata.llm import byte_pairs, exact_dedup, language, neighbours, packing, page_text, secrets, shingle_join, toxicity
 from strata.session import checkpoint_root
 
 DIGEST_BUCKETS = 32
@@ -88,3 +88,20 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors, among all, of every twentieth embedding."""
     vectors = neighbours.usable(_table(spark, root, "embeddings"), "vec_id", "embedding")
     return neighbours.nearest(vectors, vectors.where(F.col("id") % 20 == 0), k=20)
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document and decode its ids again; digests of both.
+
+    ``tokenizer_dir`` holds ``byte_bpe_multi_50k.tiktoken``; it defaults to the
+    environment variable TOKENIZER_DIR.
+    """
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    codec = byte_pairs.BytePairs(byte_pairs.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    codec.learn_frequent(docs)
+    return docs.select("doc_id", codec.encode(F.col("text")).alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
