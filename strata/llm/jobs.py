@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_pairs, exact_dedup, language, neighbours, packing, page_text, secrets, shingle_join, toxicity
+from strata.llm import byte_pairs, exact_dedup, language, neighbours, packing, page_text, repeats, secrets, shingle_join, toxicity
 from strata.session import checkpoint_root
 
 DIGEST_BUCKETS = 32
@@ -23,19 +23,31 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.ToxicityModel:
+    """Fit on the labelled ones of the documents, one fifth of them held out."""
+    return toxicity.train(docs, _table(spark, root, "labels").where(_fold(5) != 0).select("doc_id", F.col("toxic").alias("label")))
+
+
+def piece_vocabulary(tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Index all documents in a new digest index; one row per document with the copy that stays."""
+    return indexed_copies(spark, _table(spark, root, "documents"))
+
+
+def indexed_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Deduplicate documents against a new digest index in the shared folder."""
     table = f"digest_index_{uuid.uuid4().hex[:12]}"
     exact_dedup.open_index(spark, table, f"{checkpoint_root(spark)}/{table}", DIGEST_BUCKETS)
-    return exact_dedup.deduplicate(_table(spark, root, "documents"), table, DIGEST_BUCKETS)
+    return exact_dedup.deduplicate(docs, table, DIGEST_BUCKETS)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document with a model fitted on four fifths of the labelled ones."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    labels = _table(spark, root, "labels").where(_fold(5) != 0).select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.train(docs, labels)
-    return toxicity.score(docs, model).select(
+    return toxicity.score(docs, toxicity_model(spark, docs, root)).select(
         "doc_id",
         (F.coalesce(_fold(5), F.lit(-1)) == 0).alias("held_out"),
         F.col("toxicity").alias("score"),
@@ -70,8 +82,7 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
     ``tokenizer_dir`` holds ``byte_bpe_50k.json``; it defaults to the
     environment variable TOKENIZER_DIR. Id 2 closes every document.
     """
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(_table(spark, root, "documents"), vocabulary, end_id=2, size=1024)
+    return packing.pack_documents(_table(spark, root, "documents"), piece_vocabulary(tokenizer_dir), end_id=2, size=1024)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -105,3 +116,10 @@ def byte_pair_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """Remove from every document what already stood in earlier text; sizes and a digest of what stays."""
+    return repeats.without_repeats(_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

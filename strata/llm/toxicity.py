@@ -182,3 +182,14 @@ def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> D
             yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, "toxicity"])
 
     return docs.mapInArrow(scored, StructType([*docs.schema, StructField("toxicity", DoubleType())]))
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The rows that score below the threshold, with their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.scores(batch[text_column]) < threshold))
+
+    return docs.mapInArrow(kept, docs.schema)
