@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.bytetext import RunHashes, text_blocks
+from strata.llm.id_filter import id_filter
 from strata.llm.staging import staged
 from strata.llm.suffix_merge import GRAM, equal_prefixes
 
@@ -161,7 +162,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 [pa.array(list(c), t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["anchor", "doc_id", "start", "bytes"]
             )
 
-    contexts = docs.join(staged(wanted, "wanted-stretches"), "doc_id").select("doc_id", "text", "wanted").mapInArrow(cut_out, "anchor long, doc_id long, start int, bytes binary")
+    wanted = staged(wanted, "wanted-stretches")
+    holders = docs.where(id_filter(wanted.select("doc_id"))(F.col("doc_id")))
+    contexts = holders.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(cut_out, "anchor long, doc_id long, start int, bytes binary")
     return rows.where("copy").select("doc_id", "start", F.col("length").cast("int")).union(_merged_spans(contexts))
 
 
@@ -198,6 +201,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return docs.join(by_doc, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    repeating = id_filter(by_doc.select("doc_id"))(F.col("doc_id"))
+    untouched = docs.where(~repeating).withColumn("spans", F.lit(None).cast(by_doc.schema["spans"].dataType))
+    return docs.where(repeating).join(by_doc, "doc_id", "left").select("doc_id", "text", "spans").union(untouched).mapInArrow(
         removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.bytetext import WHITE_SPACE, mixed, text_blocks, word_hashes
 from strata.llm.components import components
+from strata.llm.id_filter import id_filter
 from strata.llm.staging import staged
 
 WORDS = 5
@@ -185,7 +186,7 @@ def _may_link(n_a: Column, place_a: Column, n_b: Column, place_b: Column, thresh
 
 def _linked(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets have a Jaccard similarity of ``threshold`` percent or more."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,7 +206,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
                 keep.append(100 * common >= threshold * (len(both) - common))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = staged(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(as_sets, "id long, elements binary"), "shingle-sets")
+    sets = staged(docs.select("doc_id", "text").where(needed(F.col("doc_id"))).mapInArrow(as_sets, "id long, elements binary"), "shingle-sets")
     one = pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a")
     two = one.join(sets.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b")
     return two.select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
