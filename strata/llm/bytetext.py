@@ -80,8 +80,8 @@ class RunHashes:
 
     def windows(self, width: int) -> np.ndarray:
         """The hash of every run of ``width`` bytes, by its start."""
-        n = len(self._sums) - width
-        return mixed((self._sums[width:] - self._sums[:n]) * self._inverse[:n]) if n > 0 else np.zeros(0, np.uint64)
+        n = max(0, len(self._sums) - width)
+        return mixed((self._sums[width:] - self._sums[:n]) * self._inverse[:n])
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

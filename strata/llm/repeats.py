@@ -29,7 +29,7 @@ ANCHOR = 32
 #: Stretches of one anchor beyond this number are dealt to tasks window by window.
 CROWDED = 5_000
 #: Bytes of stretches whose transforms are merged at once.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:

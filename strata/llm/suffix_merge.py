@@ -17,6 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from strata.llm.bytetext import RunHashes
+
 GRAM = 10
 
 
@@ -30,79 +32,75 @@ class Transform:
 
 
 def gram_ids(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """An id for the gram at each position of the texts laid end to end; positions are shifted by one per text, to have one for its end.
+    """A 40-bit hash of the gram at each position of the texts laid end to end; positions are shifted by one per text, to have one for its end.
 
-    -1 where fewer than ten bytes are left. Equal ids mean equal bytes.
+    -1 where fewer than ten bytes are left.
     """
     out = np.full(len(data) + len(offsets) - 1, -1, np.int64)
-    if len(data) < GRAM:
-        return out
-    views = np.lib.stride_tricks.sliding_window_view(data, GRAM)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    whole = np.arange(len(data)) + GRAM <= offsets[1:][text]
-    at = np.flatnonzero(whole)
-    # Ten bytes as an 8-byte and a 2-byte number, numbered exactly.
-    grams = np.ascontiguousarray(views[at])
-    head = grams[:, :8].copy().view(np.uint64).ravel()
-    tail = grams[:, 8:].copy().view(np.uint16).ravel()
-    _, head = np.unique(head, return_inverse=True)
-    _, ids = np.unique(head.astype(np.int64) << 16 | tail, return_inverse=True)
-    out[at + text[at]] = ids
+    hashes = (RunHashes(data).windows(GRAM) >> np.uint64(24)).astype(np.int64)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(hashes)]
+    at = np.flatnonzero(np.arange(len(hashes)) + GRAM <= offsets[1:][text])
+    out[at + text[at]] = hashes[at]
     return out
 
 
+def _order(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The stable order of non-negative keys of so many bits; sorts keys and places as single numbers where they fit."""
+    low = len(keys).bit_length()
+    if bits + low > 63:
+        return np.argsort(keys, kind="stable")
+    packed = keys << low | np.arange(len(keys))
+    packed.sort()
+    return packed & ((1 << low) - 1)
+
+
 def transform(grams: np.ndarray, first: int, end: int, text_starts: np.ndarray) -> Transform:
     """The transform of the texts at positions ``first`` to ``end``; built by doubling the sorted prefix."""
     own = grams[first:end]
     n = len(own)
     empty = own < 0
     ends = int(empty.sum())
-    rank = np.where(empty, np.cumsum(empty) - 1, own + ends)  # every text end is a symbol of its own, so no two suffixes are equal
-    step = GRAM
-    while True:
-        following = np.zeros(n, np.int64)
-        following[:-step or None] = rank[step:] if step < n else 0
-        following[rank < ends] = 0
-        order = np.lexsort((following, rank))
-        new = np.ones(n, np.int64)
-        new[1:] = (rank[order][1:] != rank[order][:-1]) | (following[order][1:] != following[order][:-1])
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new) - 1
-        if rank[order[-1]] == n - 1 or step >= n:
-            break
+    inner = np.flatnonzero(~empty)
+    order = inner[_order(own[inner], 40)]
+    new = np.ones(len(order), np.int64)
+    new[1:] = own[order][1:] != own[order][:-1]
+    rank = np.cumsum(empty) - 1  # every text end is a symbol of its own, so no two suffixes are equal
+    rank[order] = ends - 1 + np.cumsum(new)
+    order, step = np.concatenate([np.flatnonzero(empty), order]), GRAM
+    while n and rank[order[-1]] < n - 1:
+        keys = rank * n
+        keys[: n - step] += rank[step:]  # a suffix that ends within the step has a rank of its own already
+        order = _order(keys, 2 * n.bit_length())
+        new = np.zeros(n, np.int64)
+        new[1:] = keys[order][1:] != keys[order][:-1]
+        rank[order] = np.cumsum(new)
         step *= 2
     before = np.full(n, -1, np.int64)
     text = text_starts[np.searchsorted(text_starts, np.arange(first, end), "right") - 1] - first
-    inside = np.arange(n) - GRAM >= text
-    before[inside] = own[np.flatnonzero(inside) - GRAM]
+    inside = np.flatnonzero(np.arange(n) - GRAM >= text)
+    before[inside] = own[inside - GRAM]
     return Transform(order + first, before[order], ends)
 
 
-def merge(a: Transform, b: Transform, depth: int) -> tuple[Transform, np.ndarray, np.ndarray]:
-    """The transform of both collections; and where suffixes start, with the number of their group of equal prefixes of ``depth`` grams."""
+def merge(a: Transform, b: Transform, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave two transforms by their first ``depth`` grams.
+
+    Returns where the suffixes of both start, in that order, and for each the
+    number of its group of equal prefixes.
+    """
     n, ends = len(a.starts) + len(b.starts), a.ends + b.ends
     from_b = np.repeat([False, True], [len(a.starts), len(b.starts)])
-    group, rounds = np.zeros(n, np.int64), 0
-    while True:
-        before = np.empty(n, np.int64)
-        before[~from_b], before[from_b] = a.before, b.before
+    group = np.zeros(n, np.int64)
+    for _ in range(depth):
+        before = _interleaved(a.before, b.before, from_b)
         inner = np.flatnonzero(before >= 0)
-        order = inner[np.argsort(before[inner], kind="stable")]
+        order = inner[_order(before[inner], 40)]
         symbol, old = before[order], group[order]
         new = np.ones(len(order), np.int64)
         new[1:] = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
-        refined = np.concatenate([np.repeat([False, True], [a.ends, b.ends]), from_b[order]])
+        from_b = np.concatenate([np.repeat([False, True], [a.ends, b.ends]), from_b[order]])
         group = np.concatenate([np.arange(ends), ends - 1 + np.cumsum(new)])
-        rounds += 1
-        settled = np.array_equal(refined, from_b)
-        from_b = refined
-        if rounds == depth:
-            starts_at_depth, groups = _interleaved(a.starts, b.starts, from_b), group
-        if settled and rounds >= depth:
-            break
-    starts = _interleaved(a.starts, b.starts, from_b)
-    before[~from_b], before[from_b] = a.before, b.before
-    return Transform(starts, before, ends), starts_at_depth, groups
+    return _interleaved(a.starts, b.starts, from_b), group
 
 
 def _interleaved(a: np.ndarray, b: np.ndarray, from_b: np.ndarray) -> np.ndarray:
@@ -111,20 +109,19 @@ def _interleaved(a: np.ndarray, b: np.ndarray, from_b: np.ndarray) -> np.ndarray
     return out
 
 
-def equal_prefixes(data: np.ndarray, offsets: np.ndarray, depth: int, shard_bytes: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+def equal_prefixes(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Group the suffixes of many short texts by their first ``depth`` grams.
 
     Returns (position, group) of every suffix that long, positions in ``data``;
-    groups are in ascending order. The texts are cut into shards, each gets its
-    transform, and these are merged one after the other.
+    groups are in ascending order. The texts are cut into two shards, whose
+    transforms are merged.
     """
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     grams = gram_ids(data, offsets)
     text_starts = offsets[:-1] + np.arange(len(offsets) - 1)
-    shards = max(2, -(-len(data) // shard_bytes))
-    cuts = [*dict.fromkeys(int(text_starts[k * (len(offsets) - 1) // shards]) for k in range(shards)), len(grams)]
-    merged = Transform(np.zeros(0, np.int64), np.zeros(0, np.int64), 0)
-    for first, end in zip(cuts, cuts[1:]):
-        merged, starts, groups = merge(merged, transform(grams, first, end, text_starts), depth)
+    middle = int(text_starts[(len(offsets) - 1) // 2])
+    starts, groups = merge(transform(grams, 0, middle, text_starts), transform(grams, middle, len(grams), text_starts), depth)
     text = np.searchsorted(text_starts, starts, "right") - 1
     positions = starts - text
     long = positions + depth * GRAM <= offsets[1:][text]
