@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from strata.llm.staging import staged
 
 #: Distinct words whose ids a worker keeps; beyond it the memory is emptied and filled anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+#: Characters of texts that are encoded together.
+TEXT_CHARS = 1_000_000
 
 
 class WordIds:
@@ -38,23 +40,26 @@ class WordIds:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._known: dict[str, bytes] = {}
+        self._first: dict[str, bytes] = {}  # words that begin a text
+        self._known: dict[str, bytes] = {}  # words after a space
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if _odd_space(text):
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
-        missing = [w for w in set(words) if w not in self._known]
+    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        missing = [w for w in words if w not in known]
         if missing:
-            if len(self._known) > CACHED_WORDS:
-                self._known.clear()
-                missing = list(set(words))
-            self._known.update(zip(missing, self._encode([" " + w for w in missing])))
-        return self._encode([first])[0] + b"".join(map(self._known.__getitem__, words))
+            known.update(zip(missing, self._encode([before + w for w in missing])))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of some texts as little-endian unsigned 32-bit integers."""
+        words = [None if _odd_space(t) else t.split(" ") for t in texts]
+        self._learn(self._first, {w[0] for w in words if w}, "")
+        self._learn(self._known, set().union(*(w[1:] for w in words if w)), " ")
+        whole = iter(self._encode([t for t, w in zip(texts, words) if not w]))
+        return [self._first[w[0]] + b"".join(map(self._known.__getitem__, w[1:])) if w else next(whole) for w in words]
 
 
 _OTHER_SPACE = "\t\n\r\x0b\x0c\x1c\x1d\x1e\x1f"
@@ -68,6 +73,17 @@ def _odd_space(text: str) -> bool:
     return any(p in text for p in _PAIRS) or not text.isascii() and any(p in text for p in _WIDE_PAIRS)
 
 
+def _encoded(words: WordIds, column: pa.Array) -> Iterator[bytes]:
+    held, size = [], 0
+    for text in column:
+        held.append(text.as_py() or "")
+        size += len(held[-1])
+        if size >= TEXT_CHARS:
+            yield from words.encode(held)
+            held, size = [], 0
+    yield from words.encode(held)
+
+
 def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, size: int) -> DataFrame:
     """Tokenise documents, close each with ``end_id`` and cut those of more than ``size`` tokens.
 
@@ -80,8 +96,8 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, size: int) -> Data
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = words.encode(text.as_py() or "") + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _encoded(words, batch["text"])):
+                ids += end
                 start, n = 0, len(ids) // 4
                 length = (n - 1) % size + 1
                 for piece in range(-(-n // size)):
