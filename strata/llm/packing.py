@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from strata.llm.staging import staged
 
 #: Distinct words whose ids a worker keeps; beyond it the memory is emptied and filled anew.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 250_000
 #: Characters of texts that are encoded together.
-TEXT_CHARS = 1_000_000
+TEXT_CHARS = 500_000
 
 
 class WordIds:

@@ -164,11 +164,11 @@ def fit(labels: np.ndarray, texts: list[np.ndarray], features: int = 4000, l1: f
     return ToxicityModel(known[used], w[used], float(bias))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000) -> ToxicityModel:
     """Fit a model on at most ``max_rows`` labelled documents; only their word hashes reach the driver."""
-    rows = labelled_words(docs, labels, max_rows).collect()
-    rows.sort(key=lambda r: (r.label, bytes(r.words)))
-    return fit(np.array([r.label for r in rows], float), [np.frombuffer(r.words, np.uint64) for r in rows])
+    rows = labelled_words(docs, labels, max_rows).toArrow().combine_chunks()
+    rows = sorted(zip(rows["label"].to_pylist(), rows["words"].to_pylist()))  # the same model whatever the order of rows
+    return fit(np.array([label for label, _ in rows], float), [np.frombuffer(words, np.uint64) for _, words in rows])
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
