@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import files
-from strata.functions.joins import bounded_broadcast
 
 
 def file_inventory(landed: DataFrame, table_name: str | None = None) -> DataFrame:
@@ -78,19 +77,12 @@ def rows_of_files(landed: DataFrame, chosen: DataFrame, carry: tuple[str, ...] =
     ``chosen`` is file-level metadata: at most one row per landed file, and
     landed files are bounded by the extract schedule (a few per source and
     day), not by data volume. It is broadcast, so the large side is never
-    shuffled. For file lists without such a bound use
-    :func:`rows_of_files_checked`.
+    shuffled.
     """
     side = chosen.select("source_file", *carry)
     return landed.join(F.broadcast(side), "source_file", "inner")
 
 
-def rows_of_files_checked(landed: DataFrame, chosen: DataFrame, carry: tuple[str, ...] = ("load_date", "batch_ts")) -> DataFrame:
-    """Like :func:`rows_of_files`, but with an explicit row-count check before broadcasting."""
-    side = bounded_broadcast(chosen.select("source_file", *carry))
-    return landed.join(side, "source_file", "inner")
-
-
 def rows_in_folder(landed: DataFrame, day: dt.date) -> DataFrame:
     """Rows of every file in the ``yyyy/MM/dd`` folder of ``day``, with ``load_date``.
 

@@ -58,7 +58,6 @@ def merge_batches(
     order_by: list[str] = (),
     user: str,
     allow_new_columns: bool = False,
-    small_batch: bool = False,
 ) -> DataFrame:
     """Merge any number of batches into ``target`` by ``keys``.
 
@@ -67,36 +66,20 @@ def merge_batches(
     holds the data columns plus the four audit columns. Within one batch the
     row with the greatest ``order_by`` wins.
 
-    With ``small_batch`` (the caller has checked the batches are small), the
-    batches' distinct keys are broadcast: target rows without a batch key
-    pass through a broadcast anti-join untouched, and only target rows with
-    a batch key are aggregated with the batches. The target is then never
-    shuffled; the result is the same.
+    Columns that only the target has keep the target's values; new keys get
+    NULL there.
     """
-    if small_batch and target is not None:
-        batch_keys = F.broadcast(batches.select(*[_q(k) for k in keys]).distinct())
-        touched = target.join(batch_keys, keys, "left_semi")
-        untouched = target.join(batch_keys, keys, "left_anti")
-        merged = merge_batches(touched, batches, keys, load_ts=load_ts, order_by=order_by, user=user,
-                               allow_new_columns=allow_new_columns)
-        for c in merged.columns:
-            if c not in untouched.columns:
-                untouched = untouched.withColumn(c, F.lit(None).cast(merged.schema[c].dataType))
-        return untouched.select(*merged.columns).unionByName(merged)
     data = [c for c in batches.columns if c != load_ts]
     missing = [k for k in keys if k not in data]
     if not keys or missing:
         raise ValueError(f"merge keys missing or empty: {missing or keys}")
+    kept: list[str] = []
     if target is not None:
         target_data = [c for c in target.columns if c not in AUDIT_COLUMNS]
         new_cols = [c for c in data if c not in target_data]
         if new_cols and not allow_new_columns:
             raise ValueError(f"batch adds columns not in the target: {new_cols}")
-        # Columns only in the target are kept (NULL in the batch rows).
-        for c in target_data:
-            if c not in data:
-                batches = batches.withColumn(c, F.lit(None).cast(target.schema[c].dataType))
-                data.append(c)
+        kept = [c for c in target_data if c not in data]
         for c in new_cols:
             target = target.withColumn(c, F.lit(None).cast(batches.schema[c].dataType))
 
@@ -104,22 +87,27 @@ def merge_batches(
     order_fields = [f"'_k{i}', {ident(o)}" for i, o in enumerate(order_by)]
     data_fields = [f"{text(c)}, {ident(c)}" for c in non_keys]
 
-    def shape(df: DataFrame, ts: str, created: str, cby: str, uby: str) -> DataFrame:
+    target_only = f"named_struct({', '.join(f'{text(c)}, {ident(c)}' for c in kept)})" if kept else "CAST(NULL AS STRING)"
+    no_target = f"CAST(NULL AS {target.selectExpr(target_only + ' AS k').schema['k'].dataType.simpleString()})" if kept else target_only
+
+    def shape(df: DataFrame, ts: str, created: str, cby: str, uby: str, keep: str) -> DataFrame:
         value = ", ".join(["'_ts', " + ts, *order_fields, *data_fields, "'_uby', " + uby])
         return df.selectExpr(
             *[ident(k) for k in keys],
             f"named_struct({value}) AS _v",
             f"named_struct('_c', {created}, '_cby', {cby}) AS _cr",
+            f"{keep} AS _keep",
         )
 
     ts = f"CAST({ident(load_ts)} AS TIMESTAMP)"
-    parts = [shape(batches, ts, ts, text(user), text(user))]
+    parts = [shape(batches, ts, ts, text(user), text(user), no_target)]
     if target is not None:
-        parts.append(shape(target, "last_updated_date", "created_date", "created_by", "last_updated_by"))
+        parts.append(shape(target, "last_updated_date", "created_date", "created_by", "last_updated_by", target_only))
     unioned = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    merged = unioned.groupBy(*[_q(k) for k in keys]).agg(F.max("_v").alias("_v"), F.min("_cr").alias("_cr"))
+    merged = unioned.groupBy(*[_q(k) for k in keys]).agg(F.max("_v").alias("_v"), F.min("_cr").alias("_cr"), F.max("_keep").alias("_keep"))
     return merged.selectExpr(
         *[ident(c) if c in keys else f"_v.{ident(c)} AS {ident(c)}" for c in data],
+        *[f"_keep.{ident(c)} AS {ident(c)}" for c in kept],
         "_cr._cby AS created_by",
         "_cr._c AS created_date",
         "_v._uby AS last_updated_by",

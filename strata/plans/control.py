@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import truncated_seconds_between
@@ -178,9 +178,14 @@ def promote_run_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def close_run(spark: SparkSession, root: str) -> DataFrame:
-    """Close each open run: stamp and promote its staged rows and append one run row; returns the run rows."""
+    """Close each open run: stamp and promote its staged rows and append one run row; returns the run rows.
+
+    One status message per closed run goes to the store's outbox.
+    """
     store = store_from_log(spark, root, "close_run")
-    return store.close_runs()
+    runs = store.close_runs()
+    control.run_notifications(runs).write.parquet(f"{store.path}/outbox")
+    return runs
 
 
 def incremental_extract(spark: SparkSession, root: str, db: str = "salesdb-core", schema: str = "SalesLT",
@@ -197,14 +202,19 @@ def incremental_extract(spark: SparkSession, root: str, db: str = "salesdb-core"
         (F.col("DBName") == db) & (F.col("SchemaName") == schema) & (F.col("TableName") == table)
     ).select(parse_mark(F.col("WatermarkValue")).alias("mark")).limit(1).collect()
     mark = row[0]["mark"] if row else None
-    source = stand_in_source(spark, root, spec)
-    lit = F.lit(mark).cast("timestamp") if mark is not None else F.lit(None).cast("timestamp")
-    return after_mark(source, spec.order_column, lit)
+    return stand_in_source(spark, root, spec, after=F.lit(mark).cast("timestamp"))
 
 
-def stand_in_source(spark: SparkSession, root: str, spec) -> DataFrame:
-    """The operational table as of the last extract: each key's row with the greatest order column."""
+def stand_in_source(spark: SparkSession, root: str, spec, after: Column | None = None) -> DataFrame:
+    """The operational table as of the last extract: each key's row with the greatest order column.
+
+    With ``after``, only rows modified later. A key's latest row is later than
+    the mark exactly if any of its rows is, so the filter applies before the
+    aggregation, in the scan.
+    """
     rows = read_table(spark, root, spec.table).drop("source_file")
+    if after is not None:
+        rows = after_mark(rows, spec.order_column, after)
     return latest_per_key(rows, list(spec.keys), [spec.order_column])
 
 
@@ -229,14 +239,14 @@ def update_watermark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_rows(status: DataFrame, strategies: DataFrame, run: dict) -> DataFrame:
-    """Run-log rows for the Succeeded loads of a bronze-to-silver status table.
+    """Run-log rows for the loads, succeeded or failed, of a bronze-to-silver status table.
 
     ``status`` holds schema_name, table_name, status, rows_read, keys_merged,
     pipeline_run_id, job_start_date, job_end_date; ``run`` the run-level
     constants (ADFName, pipeline_name, pipeline_group_id,
     pipeline_trigger_type, source_type, db_name).
     """
-    ok = status.where(F.col("status") == F.lit(control.SUCCEEDED))
+    ok = status.where(F.col("status").isin(control.SUCCEEDED, control.FAILED))
     strat = strategies.where(F.col("DBName") == F.lit(run["db_name"])).select(
         F.col("SchemaName").alias("schema_name"), F.col("TableName").alias("table_name"),
         "acquisition_strategy", "merge_strategy",
@@ -260,7 +270,7 @@ def stage_rows(status: DataFrame, strategies: DataFrame, run: dict) -> DataFrame
         "data_written": F.col("keys_merged"),
         "files_read": F.lit(1),
         "files_written": F.lit(1),
-        "table_load_status": F.lit(control.SUCCEEDED),
+        "table_load_status": F.col("status"),
         "job_end_date": F.col("job_end_date"),
         "job_duration": truncated_seconds_between(F.col("job_start_date"), F.col("job_end_date")),
         "pipeline_status": F.lit(None),

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import control, infer, inventory
-from strata.operators.watermarks import after_mark, parse_mark
+from strata.operators.watermarks import parse_mark
 from strata.plans import quality, silver
 from strata.plans.control import stage_rows, stand_in_source, store_from_log
 from strata.plans.gold import build_gold
@@ -40,10 +40,6 @@ from strata.sources.catalog import SourceSpec
 from strata.sources.landing import land_batch
 from strata.sources.tables import read_table
 
-# Batches with at most this many rows (known from the file inventory) are
-# merged by broadcasting their keys, so the silver target is not shuffled.
-SMALL_BATCH_ROWS = 2_000_000
-
 COMMIT_SCHEMA = "source_name string, load_date date, source_file string, batch_ts timestamp, version string, committed_at timestamp"
 STATUS_SCHEMA = (
     "schema_name string, table_name string, status string, source_file string, rows_read bigint, "
@@ -89,17 +85,12 @@ class SilverLake:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return self.spark.read.parquet(path).withColumn("source_name", F.lit(source))
 
-    def committed_state(self, source: str) -> tuple[dt.date | None, str | None]:
-        """(last committed date, current version folder) of a source; one small row comes back."""
-        row = (
-            self.commits(source)
-            .agg(F.max("load_date").alias("d"), F.max_by("version", "committed_at").alias("v"))
-            .collect()[0]
-        )
-        return row["d"], row["v"]
+    def current_version(self, source: str) -> str | None:
+        """The current version folder of a source."""
+        return self.commits(source).agg(F.max_by("version", "committed_at")).first()[0]
 
     def table(self, spec: SourceSpec) -> DataFrame | None:
-        _, version = self.committed_state(spec.source_name)
+        version = self.current_version(spec.source_name)
         if version is None:
             return None
         return self.spark.read.parquet(version)
@@ -114,11 +105,14 @@ class SilverLake:
         commits.coalesce(1).write.mode("append").parquet(self.source_commits_path(spec.source_name))
 
 
-def pending_batches(inventory_rows: DataFrame, after: dt.date | None, through: dt.date) -> list:
-    """Daily batches after the last committed date up to ``through`` (one small row each, in date order)."""
+def pending_batches(inventory_rows: DataFrame, commits: DataFrame, through: dt.date) -> list:
+    """Daily batches up to ``through`` whose file isn't committed yet (one small row each, in date order).
+
+    A day whose batch was loaded becomes pending again when a later file of
+    that day arrives.
+    """
     batches = inventory.daily_batches(inventory_rows).where(F.col("load_date") <= F.lit(through))
-    if after is not None:
-        batches = batches.where(F.col("load_date") > F.lit(after))
+    batches = batches.join(commits.select("source_file"), "source_file", "left_anti")
     return sorted(batches.select("load_date", "source_file", "batch_ts", "row_count").collect(), key=lambda r: r["load_date"])
 
 
@@ -154,16 +148,19 @@ def load_source(
     apply_job_conf(spark)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     landed = landed if landed is not None else read_table(spark, root, spec.table)
-    last, current = lake.committed_state(spec.source_name)
+    current = lake.current_version(spec.source_name)
     files_ = file_list(spark, landed)
-    batches = [b for b in pending_batches(files_, last, through) if b["row_count"] > 0]
+    malformed = inventory.malformed_files(files_).where(F.col("load_date") <= F.lit(through))
+    malformed.write.mode("overwrite").partitionBy("load_date").parquet(f"{lake.path}/malformed/{spec.source_name}")
+    batches = [b for b in pending_batches(files_, lake.commits(spec.source_name), through) if b["row_count"] > 0]
     if not batches:
         return LoadResult(spec.source_name, "Skipped", started=started, ended=started)
-    first, final = batches[0]["load_date"], batches[-1]["load_date"]
     batch_list = spark.createDataFrame(
         [(b["source_file"], b["load_date"], b["batch_ts"]) for b in batches],
         "source_file string, load_date date, batch_ts timestamp",
     )
+    # The names as literals let the scan skip the files loaded before.
+    landed = landed.where(F.col("source_file").isin([b["source_file"] for b in batches]))
     picked = inventory.rows_of_files(landed, batch_list)
     if spec.schema_name == "FileIngest":
         types = types if types is not None else silver.csv_types(spark, root, spec)
@@ -187,8 +184,7 @@ def load_source(
         picked = counted.where(~bad_flag)
     cleaned = silver.clean_batch(picked, spec)
     target = spark.read.parquet(current) if current else None
-    small = sum(int(b["row_count"]) for b in batches) <= SMALL_BATCH_ROWS
-    merged = silver.merge_into(target, cleaned, spec, small_batch=small)
+    merged = silver.merge_into(target, cleaned, spec)
     merged_obs = Observation(f"keys_{spec.source_name}_{uuid.uuid4().hex[:6]}")
     last_ts = batches[-1]["batch_ts"]
     merged = merged.observe(merged_obs, F.count_if(F.col("last_updated_date") == F.lit(last_ts)).alias("keys_merged"))
@@ -198,8 +194,6 @@ def load_source(
         quality.write_quarantine(bad, f"{lake.path}/quarantine/{spec.schema_name}/{spec.source_name}")
     profiles = quality.batch_profiles(spark, root, spec, landed=landed, chosen=batch_list)
     quality.write_profiles(profiles, f"{lake.path}/ProfileStats", source=spec.source_name)
-    malformed = inventory.malformed_files(files_).where(F.col("load_date").between(F.lit(first), F.lit(final)))
-    malformed.write.mode("overwrite").partitionBy("load_date").parquet(f"{lake.path}/malformed/{spec.source_name}")
     if commit:
         lake.commit(spec, batches, version)
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -419,10 +413,13 @@ def daily_load_run(spark: SparkSession, root: str, run_ts: dt.datetime = dt.date
             continue
         started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         mark = F.lit(row["mark"]).cast("timestamp")
-        extract = after_mark(stand_in_source(spark, root, spec), spec.order_column, mark)
-        landed_rows = land_batch(extract, path, "bronze", spec.schema_name, spec.source_name, run_ts)
-        combined = read_table(spark, root, spec.table).unionByName(landed_rows)
-        result = load_source(spark, root, lake, spec, run_ts.date(), landed=combined)
+        try:
+            extract = stand_in_source(spark, root, spec, after=mark)
+            landed_rows = land_batch(extract, path, "bronze", spec.schema_name, spec.source_name, run_ts)
+            combined = read_table(spark, root, spec.table).unionByName(landed_rows)
+            result = load_source(spark, root, lake, spec, run_ts.date(), landed=combined)
+        except Exception as exc:  # one source's failure is logged; the others go on
+            result = LoadResult(spec.source_name, control.FAILED, message="".join(traceback.format_exception_only(exc)).strip())
         ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         statuses.append((spec.schema_name, spec.source_name, result.status, result.source_file,
                          result.rows_read, result.keys_merged, str(uuid.uuid4()), started, ended, result.message))

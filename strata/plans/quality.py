@@ -67,8 +67,10 @@ def _checked(spark: SparkSession, root: str, spec: SourceSpec) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, root: str, spec: SourceSpec = catalog.CUSTOMER_DEMO) -> DataFrame:
-    """The CSV source typed by inference; rows that do not cast cleanly are left to the quarantine."""
-    return infer.accepted_rows(_checked(spark, root, spec))
+    """The CSV source typed by inference; rows that do not cast cleanly are written to the quarantine."""
+    checked = _checked(spark, root, spec)
+    write_quarantine(infer.quarantined_rows(checked), f"{fresh_lake(spark, 'csv_ingest')}/quarantine/{spec.schema_name}/{spec.source_name}")
+    return infer.accepted_rows(checked)
 
 
 def write_quarantine(quarantined: DataFrame, path: str) -> None:

@@ -16,6 +16,8 @@ a run with no new file changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +44,7 @@ def merge_micro_batch(batch: DataFrame, lake: SilverLake, spec: SourceSpec, epoc
     good = stamped.where(F.col("batch_ts").isNotNull())
     cleaned = silver.clean_batch(good, spec)
     merged = silver.merge_into(lake.table(spec), cleaned, spec)
-    version = f"{lake.path}/silver/{spec.source_name}/epoch={epoch_id}"
+    version = f"{lake.path}/silver/{spec.source_name}/epoch={epoch_id}-{uuid.uuid4().hex[:8]}"  # a repeated epoch leaves the version it reads alone
     merged.write.mode("overwrite").parquet(version)
     applied = good.select("source_file", "batch_ts").distinct().select(
         F.lit(spec.source_name).alias("source_name"),

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from strata.plans import control, loads, silver
+from strata.plans import control, loads, silver, silver_loads
 from strata.session import fresh_lake
 from strata.sources import catalog
 
@@ -93,3 +93,52 @@ def test_notification_stream_restart_changes_nothing(spark, sf0001):
     first = sorted_rows(notify_runs(spark, log, work))
     second = sorted_rows(notify_runs(spark, log, work))
     assert first == second and len(first) > 0
+
+
+def test_a_later_file_of_a_loaded_day_is_merged(spark, sf0001):
+    spec, day = catalog.PRODUCT_CATEGORY, dt.date(2026, 1, 1)
+    landed = spark.read.parquet(f"{sf0001}/{spec.table}.parquet").where(F.col("source_file").contains("/2026/01/01/"))
+    lake = loads.SilverLake(spark, fresh_lake(spark, "same_day"))
+    assert loads.load_source(spark, sf0001, lake, spec, day, landed=landed).status == "Succeeded"
+    # A second file of the same day, made up for the test, with one renamed category.
+    later = landed.limit(1).withColumn("Name", F.lit("Renamed")).withColumn(
+        "source_file", F.lit("bronze/SalesLT/ProductCategory/2026/01/01/ProductCategory_2026-01-01_23-59-59.parquet")
+    ).withColumn("ModifiedDate", F.lit(dt.datetime(2026, 1, 1, 23, 0)))
+    result = loads.load_source(spark, sf0001, lake, spec, day, landed=landed.unionByName(later))
+    assert result.status == "Succeeded" and result.rows_read == 1
+    assert lake.table(spec).where("pc_Name = 'Renamed'").count() == 1
+
+
+def test_malformed_names_are_reported_without_a_batch(spark, sf0001):
+    spec = catalog.PRODUCT_CATEGORY
+    # A file name without a time, made up for the test.
+    name = "bronze/SalesLT/ProductCategory/2026/01/05/ProductCategory_2026-01-05.parquet"
+    landed = spark.read.parquet(f"{sf0001}/{spec.table}.parquet").limit(3).withColumn("source_file", F.lit(name))
+    lake = loads.SilverLake(spark, fresh_lake(spark, "malformed"))
+    assert loads.load_source(spark, sf0001, lake, spec, dt.date(2026, 3, 31), landed=landed).status == "Skipped"
+    reported = spark.read.parquet(f"{lake.path}/malformed/{spec.source_name}")
+    assert [r["source_file"] for r in reported.collect()] == [name]
+
+
+def test_daily_run_with_a_broken_source_closes_as_failed(spark, sf0001, monkeypatch):
+    real = loads.land_batch
+
+    def breaks(extract, path, zone, schema, source, ts):
+        if source == broken:
+            raise OSError("landing folder is full")
+        return real(extract, path, zone, schema, source, ts)
+
+    healthy = loads.daily_load_run(spark, sf0001).where("table_name IS NOT NULL").collect()
+    broken = healthy[0]["table_name"]
+    monkeypatch.setattr(loads, "land_batch", breaks)
+    rows = loads.daily_load_run(spark, sf0001).collect()
+    status = {r["table_name"]: r["table_load_status"] for r in rows if r["table_name"]}
+    assert status == {r["table_name"]: "Failed" if r["table_name"] == broken else "Succeeded" for r in healthy}
+    assert {r["pipeline_status"] for r in rows} == {"Failed"}
+
+
+def test_table_job_writes_profiles_and_table(spark, sf0001):
+    got = silver_loads.silver_product(spark, sf0001)
+    assert sorted_rows(got) == sorted_rows(silver.silver_product(spark, sf0001))
+    folder = got.inputFiles()[0].split("/silver/Product/")[0]
+    assert spark.read.parquet(f"{folder}/ProfileStats").count() > 0

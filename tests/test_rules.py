@@ -281,14 +281,13 @@ def test_distinct_sample_keeps_smallest_values(spark):
     assert sorted(r["value"] for r in got.where("column_name = 'b'").collect()) == [" x", "x"]
 
 
-def test_small_batch_merge_equals_full_merge(spark):
+def test_merge_keeps_columns_that_only_the_target_has(spark):
     target, batch = target_and_batch(spark)
-    stamped = batch.withColumn("ts", F.lit(T1))
-    full = merge.merge_batches(target, stamped, ["k"], load_ts="ts", user="etl")
-    small = merge.merge_batches(target, stamped, ["k"], load_ts="ts", user="etl", small_batch=True)
-    assert sorted(full.collect()) == sorted(small.collect())
-    plan = small._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    target = target.withColumn("note", F.concat(F.lit("note "), F.col("k").cast("string")))
+    merged = merge.merge_batches(target, batch.withColumn("ts", F.lit(T1)), ["k"], load_ts="ts", user="etl")
+    notes = {r["k"]: r["note"] for r in merged.collect()}
+    old = {r["k"] for r in target.collect()}
+    assert notes == {k: f"note {k}" if k in old else None for k in notes} and len(notes) > len(old)
 
 
 def test_declared_sources_append_to_registry(spark):
@@ -340,17 +339,6 @@ def test_current_history_versions_equal_silver(spark, sf001):
     assert sorted(current.select(*data).collect()) == sorted(table.select(*data).collect())
 
 
-def test_bounded_broadcast_checks_the_row_count(spark):
-    from strata.functions.joins import bounded_broadcast
-
-    small = spark.range(10)
-    big = spark.range(50)
-    hinted = bounded_broadcast(small, 20)
-    assert hinted is not small and sorted(r[0] for r in hinted.collect()) == list(range(10))
-    assert "BroadcastHashJoin" in small.join(hinted, "id")._jdf.queryExecution().executedPlan().toString()
-    assert bounded_broadcast(big, 20) is big
-
-
 def test_audit_columns_for_a_fresh_insert(spark):
     df = cleanse.with_audit_columns(spark.createDataFrame([(1,)], "k int"), "etl", T0)
     assert df.collect()[0].asDict() == {
@@ -371,13 +359,10 @@ def test_landed_csv_reads_every_column_as_text(spark, tmp_path):
     assert all(r["source_file"].endswith("Demo_2026-01-02_03-04-05.csv") for r in df.collect())
 
 
-def test_small_batch_merge_with_a_new_column(spark):
+def test_merge_with_a_new_column(spark):
     target, batch = target_and_batch(spark)
     stamped = batch.withColumn("extra", F.lit("x")).withColumn("ts", F.lit(T1))
     with pytest.raises(ValueError):
         merge.merge_batches(target, stamped, ["k"], load_ts="ts", user="etl")
     full = merge.merge_batches(target, stamped, ["k"], load_ts="ts", user="etl", allow_new_columns=True)
-    small = merge.merge_batches(target, stamped, ["k"], load_ts="ts", user="etl", allow_new_columns=True,
-                                small_batch=True)
-    assert sorted(full.collect()) == sorted(small.collect())
-    assert {r["k"]: r["extra"] for r in small.collect()} == {1: None, 2: "x", 3: "x"}
+    assert {r["k"]: r["extra"] for r in full.collect()} == {1: None, 2: "x", 3: "x"}
