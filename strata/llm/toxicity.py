@@ -147,7 +147,8 @@ def fit(labels: np.ndarray, texts: list[np.ndarray], features: int = 4000, l1: f
     balance = np.where(labels == 1, 0.5 / toxic, 0.5 / clean)  # either label has half of the weight
     w, bias, momentum = np.zeros(len(known)), 0.0, 1.0
     ahead, ahead_bias = w.copy(), bias
-    step = 4.0 / (1 + np.bincount(rows, minlength=len(labels)).max() + 8 * fairness)
+    most = lambda r: np.bincount(r, minlength=len(labels)).max()
+    step = 1 / ((1 + most(rows)) / 4 + 4 * fairness * most(swap_rows))  # bounds the curvature of both terms
     for _ in range(steps):
         z = np.bincount(rows, ahead[columns], len(labels)) + ahead_bias
         error = balance * (1 / (1 + np.exp(-z)) - labels)
