@@ -117,23 +117,26 @@ def fit(labels: np.ndarray, texts: list[np.ndarray], features: int = 4000, l1: f
     if not len(labels) or labels.min() == labels.max():
         mean = labels.mean() if len(labels) else 0.0
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log((mean + 1e-3) / (1 - mean + 1e-3))))
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    words, columns = np.unique(np.concatenate(texts), return_inverse=True)
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
+    values = np.concatenate(texts)
     toxic, clean = labels.sum(), len(labels) - labels.sum()
-    n = np.bincount(columns, minlength=len(words))
-    n_toxic = np.bincount(columns, labels[rows], len(words))
+    words, n = np.unique(values, return_counts=True)
+    common = n >= min(5, 0.02 * len(labels))  # most words are rare; leaving them out first saves memory
+    words, n = words[common], n[common]
+    found, n_in_toxic = np.unique(values[labels[rows] == 1], return_counts=True)
+    n_toxic = np.zeros(len(words))
+    _, place, source = np.intersect1d(words, found, assume_unique=True, return_indices=True)
+    n_toxic[place] = n_in_toxic[source]
     rate = n / len(labels)
     gap = np.abs(n_toxic / toxic - (n - n_toxic) / clean) / np.sqrt(rate * (1 - rate) * (1 / toxic + 1 / clean) + 1e-9)
-    gap[n < min(5, 0.02 * len(labels))] = 0
     swaps = {word_hash(a): word_hash(b) for group in IDENTITY_TERMS for a, b in zip(group, group[1:] + group[:1])}
     identity = np.array(sorted(swaps), np.uint64)
     known = np.unique(np.concatenate([words[np.argsort(-gap, kind="stable")[:features]], identity]))
 
     # Keep the chosen words only, as (row, feature) pairs.
-    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-    at[known[at] != words] = -1
-    keep = at[columns] >= 0
-    rows, columns = rows[keep], at[columns][keep]
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    keep = known[at] == values
+    rows, columns = rows[keep], at[keep]
     # The counterfactual text differs from the text by -1 at a term and +1 at its swap.
     target = np.full(len(known), -1)
     for a, b in swaps.items():
