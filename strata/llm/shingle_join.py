@@ -206,7 +206,8 @@ def _linked(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
                 keep.append(100 * common >= threshold * (len(both) - common))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = staged(docs.select("doc_id", "text").where(needed(F.col("doc_id"))).mapInArrow(as_sets, "id long, elements binary"), "shingle-sets")
+    # Both joins can read one shuffle of the sets, so they are not stored as well.
+    sets = docs.select("doc_id", "text").where(needed(F.col("doc_id"))).mapInArrow(as_sets, "id long, elements binary")
     one = pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a")
     two = one.join(sets.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b")
     return two.select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
@@ -221,12 +222,14 @@ def similar_documents(docs: DataFrame, threshold: int = 80) -> DataFrame:
     as one document that has the links of each of its texts.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = staged(_sketches(docs, threshold), "shingle-sketches")
+    sketches = _sketches(docs, threshold)
+    rows = staged(sketches.drop("first"), "shingle-digests")  # the elements take more room than time, so they are made again below
     filled = rows.where(F.col("n_shingles") > 0)
-    classes = staged(filled.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "first", "list_cost")).alias("r")).select("digest", "r.*"), "equal-sets")
+    classes = staged(filled.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "list_cost")).alias("r")).select("digest", "r.*"), "equal-sets")
     sets = classes.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") * (100 - threshold) + threshold >= 100))
     costs = {r.n: (r.sets, r.lists) for r in sets.where(F.col("n_shingles") <= LARGEST_LIGHT).groupBy(F.col("n_shingles").alias("n")).agg(F.count("*").alias("sets"), F.sum("list_cost").alias("lists")).collect()}
-    lists = _lists(sets.select("doc_id", "n_shingles", "first"), light_boundary(costs, threshold), threshold)
+    representatives = sketches.join(sets.select("doc_id", "digest"), ["doc_id", "digest"], "left_semi").select("doc_id", "n_shingles", "first")
+    lists = _lists(representatives, light_boundary(costs, threshold), threshold)
 
     # The hub of a list: the set with the fewest rare elements, so the likeliest original of near copies.
     by_key = Window.partitionBy("key")
