@@ -12,8 +12,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
+#: Texts handed to a Python worker at once. Spark's default of 10,000 takes hundreds of megabytes in both processes.
+BATCH_ROWS = 2_000
 _BASE = 0x9E3779B97F4A7C15 | 1  # odd, so it has an inverse modulo 2**64
 _MASK = (1 << 64) - 1
 
@@ -25,6 +28,13 @@ NOT_LETTER = ~np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(1
 _BYTE_VALUE = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand at most ``BATCH_ROWS`` rows to a Python worker at once; a lower setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text or binary column into runs of rows of at most ``limit`` bytes (a longer row stays whole).
 
@@ -70,7 +80,7 @@ class RunHashes:
     """Hashes of any byte runs of one block, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(21, int(len(data)).bit_length())
+        size = 1 << max(20, int(len(data)).bit_length())
         powers, self._inverse = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUE[data] * powers[: len(data)], out=self._sums[1:])

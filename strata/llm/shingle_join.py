@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.bytetext import WHITE_SPACE, mixed, text_blocks, word_hashes
+from strata.llm.bytetext import WHITE_SPACE, limit_batches, mixed, text_blocks, word_hashes
 from strata.llm.components import components
 from strata.llm.id_filter import id_filter
 from strata.llm.staging import staged
@@ -33,6 +33,8 @@ from strata.llm.staging import staged
 WORDS = 5
 #: Elements whose frequency is known to the order; all others count as rare. The order needs no more to be right, only to be fast.
 FREQUENT = 200_000
+#: So many shingles are held at once to see which ones several texts share (32 MB).
+COUNTED_AT_ONCE = 4_000_000
 #: Light sets have at most this many elements, whatever the costs.
 LARGEST_LIGHT = 64
 _FACTORS = np.random.default_rng(2).integers(1, 1 << 63, WORDS + 1, dtype=np.uint64) | np.uint64(1)
@@ -79,16 +81,27 @@ def _binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes, ascending, and counts of the most frequent shingles, from all texts.
 
-    A shingle is counted where several texts of one batch share it, so rare
+    A shingle is counted where three of a few thousand texts share it, so rare
     ones cause no traffic.
     """
 
+    def shared(found: list[np.ndarray]) -> pa.RecordBatch:
+        values = np.concatenate([*found, np.zeros(0, np.uint64)])
+        values.sort()
+        common = np.unique(values[2:][values[2:] == values[:-2]])
+        n = np.searchsorted(values, common, "right") - np.searchsorted(values, common)
+        return pa.RecordBatch.from_arrays([pa.array(common.view(np.int64)), pa.array(n)], ["shingle", "n"])
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
-            found = [shingles(data, offsets)[1] for _, _, data, offsets in text_blocks(batch["text"])]
-            values, n = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
-            common = n >= 3
-            yield pa.RecordBatch.from_arrays([pa.array(values[common].view(np.int64)), pa.array(n[common])], ["shingle", "n"])
+            for _, _, data, offsets in text_blocks(batch["text"]):
+                found.append(shingles(data, offsets)[1])
+                held += len(found[-1])
+                if held >= COUNTED_AT_ONCE:
+                    yield shared(found)
+                    found, held = [], 0
+        yield shared(found)
 
     top = docs.select("text").mapInArrow(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = top.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
@@ -221,6 +234,7 @@ def similar_documents(docs: DataFrame, threshold: int = 80) -> DataFrame:
     without an id take part only as copies. Rows that repeat an id are taken
     as one document that has the links of each of its texts.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = _sketches(docs, threshold)
     rows = staged(sketches.drop("first"), "shingle-digests")  # the elements take more room than time, so they are made again below

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from strata.llm.bytetext import LOWER, NOT_LETTER, RunHashes, text_blocks, word_hash, word_spans
+from strata.llm.bytetext import LOWER, NOT_LETTER, RunHashes, limit_batches, text_blocks, word_hash, word_spans
 
 #: Each term is swapped for the next of its group; the last for the first.
 IDENTITY_TERMS = [
@@ -170,6 +170,7 @@ def fit(labels: np.ndarray, texts: list[np.ndarray], features: int = 4000, l1: f
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000) -> ToxicityModel:
     """Fit a model on at most ``max_rows`` labelled documents; only their word hashes reach the driver."""
+    limit_batches(docs.sparkSession)
     rows = labelled_words(docs, labels, max_rows).toArrow().combine_chunks()
     rows = sorted(zip(rows["label"].to_pylist(), rows["words"].to_pylist()))  # the same model whatever the order of rows
     return fit(np.array([label for label, _ in rows], float), [np.frombuffer(words, np.uint64) for _, words in rows])
@@ -178,6 +179,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000) -> Toxicity
 def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add ``toxicity`` (0 to 1) to every row; texts that are NULL or empty get the score of a text without known words."""
     spark = docs.sparkSession
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,6 +192,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> D
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
     """The rows that score below the threshold, with their columns."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
