@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 #: Texts handed to a Python worker at once. Spark's default of 10,000 takes hundreds of megabytes in both processes.
 BATCH_ROWS = 2_000
 _BASE = 0x9E3779B97F4A7C15 | 1  # odd, so it has an inverse modulo 2**64
@@ -80,7 +80,7 @@ class RunHashes:
     """Hashes of any byte runs of one block, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(20, int(len(data)).bit_length())
+        size = 1 << max(19, int(len(data)).bit_length())
         powers, self._inverse = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUE[data] * powers[: len(data)], out=self._sums[1:])
