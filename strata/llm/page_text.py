@@ -3,7 +3,9 @@
 Each page scores its containers and votes for the path (tags with their
 classes, numbers generalised) of the one that holds its article. Pages of a
 host share templates, so the path with the most votes is then used to extract
-all of them; a page without it falls back on its own choice.
+all of them; a page without it falls back on its own choice. Where no container
+is marked as the article, its heading, lead or notes can stand beside that
+container, so the page's other text is taken as well.
 """
 
 from __future__ import annotations
@@ -59,12 +61,13 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str, i
     """Text blocks outside boilerplate, in page order: path of the container, ids of its containers, text, characters in links.
 
     Tolerates missing end tags: a block ends where the next begins, and an end
-    tag closes all that was opened inside its element.
+    tag closes all that was opened inside its element. A main heading counts as
+    text outside links, as it often links to its own page.
     """
     html = OPAQUE.sub(" ", html)
     stack: list[tuple[str, str, bool, int]] = []  # tag, step, boilerplate, id
     parts: list[str] = []
-    link_from, linked, count = -1, 0, 0
+    link_from, linked, count, heading = -1, 0, 0, False
 
     def flush():
         nonlocal linked, link_from
@@ -72,7 +75,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str, i
         if link_from >= 0:
             linked += sum(map(len, parts[link_from:]))
             link_from = 0
-        dropped, links = any(s[2] for s in stack), linked
+        dropped, links = any(s[2] for s in stack), 0 if heading else linked
         parts.clear()
         linked = 0
         if text and not dropped:
@@ -93,9 +96,10 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str, i
             link_from = -1 if closing else len(parts)
         elif tag in TEXT_BLOCKS:
             yield from flush()
+            heading = tag == "h1" and not closing
         elif tag in CONTAINERS or tag in BOILERPLATE:
             yield from flush()
-            link_from = -1
+            link_from, heading = -1, False
             if not closing:
                 if tag == "li" and stack and stack[-1][0] == "li":
                     stack.pop()
@@ -132,14 +136,20 @@ def best_path(page: list[tuple[tuple[str, ...], tuple[int, ...], str, int]]) ->
 
 
 def article(html: str | None, voted: str | None) -> str:
-    """The text blocks under the voted path, or under the page's own best path, joined by blank lines; empty if there are none."""
+    """The article's text blocks, joined by blank lines; empty if there are none.
+
+    They are those under the voted path, or under the page's own best path. If
+    that container isn't marked as the article it is only the core of it, and
+    the blocks around it that aren't mostly links belong to it too.
+    """
     page = list(blocks(html or ""))
-    under = defaultdict(list)
-    for k, (steps, _, text, _) in enumerate(page):
+    under = defaultdict(set)
+    for k, (steps, _, _, _) in enumerate(page):
         for depth in range(1, len(steps) + 1):
-            under["/".join(steps[:depth])].append(k)
+            under["/".join(steps[:depth])].add(k)
     path = voted if voted in under else best_path(page)
-    return "\n\n".join(page[k][2] for k in (under[path] if path else range(len(page))))
+    whole = path is not None and path.endswith("*")
+    return "\n\n".join(text for k, (_, _, text, links) in enumerate(page) if not path or k in under[path] or not whole and 2 * links <= len(text))
 
 
 def host(url: Column) -> Column:
