@@ -2,9 +2,9 @@
 
 The classifier sees which words a text holds and how its words begin, which
 catches inflected and compounded forms. Training swaps the identity
-terms of labelled texts ("women" for "men", ...) and penalises the squared
-change of the score, so that naming a group does not by itself make a text
-toxic.
+terms of labelled texts ("women" for "men", ...), with all features that they
+give a text, and penalises the squared change of the score, so that naming a
+group does not by itself make a text toxic.
 """
 
 from __future__ import annotations
@@ -48,6 +48,32 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([r for r, _ in parts]), np.concatenate([h for _, h in parts])
 
 
+def _word_features(word: str) -> np.ndarray:
+    """The hashes of a word and of its beginnings."""
+    data = np.frombuffer(word.encode(), np.uint8)
+    return _features(data, np.array([0, len(data)]))[1]
+
+
+def _swap_changes(rows: np.ndarray, columns: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, feature, -1 or 1): the features that texts lose and gain when each identity term in them is swapped.
+
+    ``rows``, ``columns``: the (row, position in ``known``) pairs of the texts.
+    Features that aren't known have no weight, so they change no score.
+    """
+    place = lambda hashes: np.flatnonzero(np.isin(known, hashes))
+    lost, gained = [], []
+    for group in IDENTITY_TERMS:
+        for term, other in zip(group, group[1:] + group[:1]):
+            named = rows[columns == np.searchsorted(known, np.uint64(word_hash(term)))].astype(np.int64)
+            for pairs, word in ((lost, term), (gained, other)):
+                pairs.append((named[:, None] * len(known) + place(_word_features(word))).ravel())
+    present = rows.astype(np.int64) * len(known) + columns
+    lost, gained = np.unique(np.concatenate(lost)), np.unique(np.concatenate(gained))
+    lost, gained = lost[np.isin(lost, present) & ~np.isin(lost, gained)], gained[~np.isin(gained, present)]
+    pairs = np.concatenate([lost, gained])
+    return pairs // len(known), pairs % len(known), np.repeat([-1.0, 1.0], [len(lost), len(gained)])
+
+
 @dataclass
 class ToxicityModel:
     """Hashes of words and beginnings in ascending order, their weights, and the bias."""
@@ -105,9 +131,9 @@ def labelled_words(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
 
 
 def fit(labels: np.ndarray, texts: list[np.ndarray], features: int = 4000, l1: float = 3e-4, fairness: float = 1.0, steps: int = 400) -> ToxicityModel:
-    """Fit on texts given as distinct word hashes.
+    """Fit on texts given as the distinct hashes of their words and beginnings of words.
 
-    Keeps the ``features`` words whose presence differs most between the two
+    Keeps the ``features`` hashes whose presence differs most between the two
     labels, and all identity terms. Minimises the logistic loss, an L1 penalty
     and ``fairness`` times the mean squared change of the score when identity
     terms are swapped, by accelerated proximal gradient steps. Without both
@@ -129,29 +155,21 @@ def fit(labels: np.ndarray, texts: list[np.ndarray], features: int = 4000, l1: f
     n_toxic[place] = n_in_toxic[source]
     rate = n / len(labels)
     gap = np.abs(n_toxic / toxic - (n - n_toxic) / clean) / np.sqrt(rate * (1 - rate) * (1 / toxic + 1 / clean) + 1e-9)
-    swaps = {word_hash(a): word_hash(b) for group in IDENTITY_TERMS for a, b in zip(group, group[1:] + group[:1])}
-    identity = np.array(sorted(swaps), np.uint64)
+    identity = np.array([word_hash(term) for group in IDENTITY_TERMS for term in group], np.uint64)
     known = np.unique(np.concatenate([words[np.argsort(-gap, kind="stable")[:features]], identity]))
 
     # Keep the chosen words only, as (row, feature) pairs.
     at = np.minimum(np.searchsorted(known, values), len(known) - 1)
     keep = known[at] == values
     rows, columns = rows[keep], at[keep]
-    # The counterfactual text differs from the text by -1 at a term and +1 at its swap.
-    target = np.full(len(known), -1)
-    for a, b in swaps.items():
-        target[np.searchsorted(known, np.uint64(a))] = np.searchsorted(known, np.uint64(b))
-    named = target[columns] >= 0
-    swap_rows = np.concatenate([rows[named]] * 2)
-    swap_columns = np.concatenate([columns[named], target[columns[named]]])
-    swap_signs = np.repeat([-1.0, 1.0], named.sum())
-    n_named = max(1, len(np.unique(rows[named])))
+    swap_rows, swap_columns, swap_signs = _swap_changes(rows, columns, known)
+    n_named = max(1, len(np.unique(rows[np.isin(known, identity)[columns]])))
 
     balance = np.where(labels == 1, 0.5 / toxic, 0.5 / clean)  # either label has half of the weight
     w, bias, momentum = np.zeros(len(known)), 0.0, 1.0
     ahead, ahead_bias = w.copy(), bias
     most = lambda r: np.bincount(r, minlength=len(labels)).max()
-    step = 1 / ((1 + most(rows)) / 4 + 4 * fairness * most(swap_rows))  # bounds the curvature of both terms
+    step = 1 / ((1 + most(rows)) / 4 + 2 * fairness * most(swap_rows))  # bounds the curvature of both terms
     for _ in range(steps):
         z = np.bincount(rows, ahead[columns], len(labels)) + ahead_bias
         error = balance * (1 / (1 + np.exp(-z)) - labels)
