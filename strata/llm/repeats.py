@@ -6,7 +6,8 @@ a stretch. So equal windows are found among the stretches of one anchor only:
 whole stretches that equal an earlier one are settled by their digests, and
 where stretches of an anchor differ, their bytes are brought together and the
 Burrows-Wheeler transforms of their shards are merged, which yields the common
-prefixes of 100 bytes.
+prefixes of 100 bytes. Anchors with too many stretches for that are settled by
+digests of their windows, of which every batch of rows keeps the first only.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from strata.llm.suffix_merge import GRAM, equal_prefixes
 
 LENGTH = 100
 ANCHOR = 32
-#: Stretches of one anchor beyond this number are dealt to tasks window by window.
+#: Stretches of one anchor beyond this number are not brought together, but compared by digests of their windows.
 CROWDED = 5_000
 #: Bytes of stretches whose transforms are merged at once.
 CHUNK_BYTES = 2 << 20
@@ -127,6 +128,41 @@ def _merged_spans(contexts: DataFrame) -> DataFrame:
     return contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(merged, "doc_id long, start int, length int")
 
 
+def _crowded_spans(texts: DataFrame) -> DataFrame:
+    """(doc_id, start, length) of the repeated windows among the wanted stretches of texts (doc_id, text, wanted), first ones left out.
+
+    Within a batch of rows all but the first of equal windows are settled at
+    once, so however many texts hold a window, few rows of it are shuffled.
+    """
+
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first: dict[bytes, tuple[int, int]] = {}
+            runs: list[list[int]] = []  # doc_id, start and length of repeated text
+            order = np.argsort(batch["doc_id"].to_numpy(), kind="stable").tolist()
+            for i in order:
+                doc_id, data = batch["doc_id"][i].as_py(), batch["text"][i].as_buffer().to_pybytes()
+                for w in sorted(batch["wanted"][i].as_py(), key=lambda w: w["start"]):
+                    for at in range(w["start"], w["start"] + w["length"] - LENGTH + 1):
+                        place = (doc_id, at)
+                        if first.setdefault(hashlib.blake2b(data[at : at + LENGTH], digest_size=16).digest(), place) is place:
+                            continue
+                        if runs and runs[-1][0] == doc_id and runs[-1][1] + runs[-1][2] - LENGTH + 1 == at:
+                            runs[-1][2] += 1
+                        else:
+                            runs.append([doc_id, at, LENGTH])
+            rows = [(None, *run) for run in runs] + [(digest, *place, LENGTH) for digest, place in first.items()]
+            columns = list(zip(*rows)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(c), t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int32(), pa.int32()))], ["digest", "doc_id", "start", "length"]
+            )
+
+    found = staged(texts.mapInArrow(reduced, "digest binary, doc_id long, start int, length int"), "crowded-windows")
+    windows = found.where("digest IS NOT NULL")
+    first = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("r")).select("r.*")
+    return found.where("digest IS NULL").drop("digest").union(windows.join(first, ["doc_id", "start"], "left_anti").select("doc_id", "start", "length"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, start, length) of bytes covered by 100-byte strings that also start in a smaller doc_id, or earlier in the same text.
 
@@ -143,29 +179,28 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .where("copy OR varied")
     )
     rows = staged(rows.select("doc_id", "start", "length", "anchor", "members", "copy"), "stretches")
-    wanted = rows.where("NOT copy").groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "anchor", "members")).alias("wanted"))
+    repeated = rows.where("copy").select("doc_id", "start", F.col("length").cast("int"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for doc_id, text, wanted in zip(batch["doc_id"].to_pylist(), batch["text"], batch["wanted"]):
                 data = text.as_buffer().to_pybytes()
-                for w in wanted.as_py():
-                    start, part = w["start"], data[w["start"] : w["start"] + w["length"]]
-                    if w["members"] <= CROWDED:
-                        out.append((w["anchor"], doc_id, start, part))
-                        continue
-                    windows = [part[k : k + LENGTH] for k in range(len(part) - LENGTH + 1)]
-                    out += [(int.from_bytes(hashlib.blake2b(x, digest_size=8).digest(), "little", signed=True), doc_id, start + k, x) for k, x in enumerate(windows)]
+                out += [(w["anchor"], doc_id, w["start"], data[w["start"] : w["start"] + w["length"]]) for w in wanted.as_py()]
             columns = list(zip(*out)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(c), t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["anchor", "doc_id", "start", "bytes"]
             )
 
-    wanted = staged(wanted, "wanted-stretches")
-    holders = docs.where(id_filter(wanted.select("doc_id"))(F.col("doc_id")))
-    contexts = holders.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(cut_out, "anchor long, doc_id long, start int, bytes binary")
-    return rows.where("copy").select("doc_id", "start", F.col("length").cast("int")).union(_merged_spans(contexts))
+    def with_texts(stretches: DataFrame, name: str) -> DataFrame:
+        wanted = staged(stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "anchor")).alias("wanted")), name)
+        holders = docs.where(id_filter(wanted.select("doc_id"))(F.col("doc_id")))
+        return holders.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+
+    few = with_texts(rows.where(~F.col("copy") & (F.col("members") <= CROWDED)), "wanted-stretches")
+    repeated = repeated.union(_merged_spans(few.mapInArrow(cut_out, "anchor long, doc_id long, start int, bytes binary")))
+    crowded = rows.where(~F.col("copy") & (F.col("members") > CROWDED))
+    return repeated if crowded.isEmpty() else repeated.union(_crowded_spans(with_texts(crowded, "crowded-stretches")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
