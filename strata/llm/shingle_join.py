@@ -239,7 +239,8 @@ def similar_documents(docs: DataFrame, threshold: int = 80) -> DataFrame:
     sketches = _sketches(docs, threshold)
     rows = staged(sketches.drop("first"), "shingle-digests")  # the elements take more room than time, so they are made again below
     filled = rows.where(F.col("n_shingles") > 0)
-    classes = staged(filled.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "list_cost")).alias("r")).select("digest", "r.*"), "equal-sets")
+    with_id = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "n_shingles", "list_cost"))  # only such a row can stand for its copies
+    classes = staged(filled.groupBy("digest").agg(F.min(with_id).alias("r")).select("digest", "r.*"), "equal-sets")
     sets = classes.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") * (100 - threshold) + threshold >= 100))
     costs = {r.n: (r.sets, r.lists) for r in sets.where(F.col("n_shingles") <= LARGEST_LIGHT).groupBy(F.col("n_shingles").alias("n")).agg(F.count("*").alias("sets"), F.sum("list_cost").alias("lists")).collect()}
     representatives = sketches.join(sets.select("doc_id", "digest"), ["doc_id", "digest"], "left_semi").select("doc_id", "n_shingles", "first")
