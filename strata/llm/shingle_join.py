@@ -197,6 +197,25 @@ def _may_link(n_a: Column, place_a: Column, n_b: Column, place_b: Column, thresh
     return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * threshold) & (most * (100 + threshold) >= (n_a + n_b) * threshold)
 
 
+def _pairs_between(member: DataFrame, threshold: int) -> DataFrame:
+    """Distinct pairs (a, b) of sets that share a key, lie in different components and can be similar enough.
+
+    ``member``: key, doc_id, n, place, c (the component). Pairs of components
+    are found first, so those inside one are never enumerated, however large it is.
+    """
+    parts = member.groupBy("key", "c").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max(F.col("n") - F.col("place")).alias("rest"))
+    p, q = parts.alias("p"), parts.alias("q")
+    # What _may_link asks, for the most suitable members that the two components could have.
+    sizes = (F.col("p.high") * 100 >= F.col("q.low") * threshold) & (F.col("q.high") * 100 >= F.col("p.low") * threshold)
+    common = F.least("p.rest", "q.rest") * (100 + threshold) >= (F.col("p.low") + F.col("q.low")) * threshold
+    met = p.join(q, (F.col("p.key") == F.col("q.key")) & (F.col("p.c") < F.col("q.c")) & sizes & common)
+    met = staged(met.select(F.col("p.key").alias("key"), F.col("p.c").alias("c"), F.col("q.c").alias("d")), "component-pairs")
+    x, y = member.join(met, ["key", "c"]).alias("x"), member.alias("y")
+    same_list = (F.col("x.key") == F.col("y.key")) & (F.col("x.d") == F.col("y.c"))
+    found = x.join(y, same_list & _may_link(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), threshold))
+    return found.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+
+
 def _linked(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets have a Jaccard similarity of ``threshold`` percent or more."""
     needed = id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
@@ -260,9 +279,7 @@ def similar_documents(docs: DataFrame, threshold: int = 80) -> DataFrame:
     )
     mixed_keys = member.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("key")
     member = staged(member.join(mixed_keys, "key"), "mixed-lists")
-    x, y = member.alias("x"), member.alias("y")
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.c") < F.col("y.c")) & _may_link(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), threshold))
-    rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    rest = _pairs_between(member, threshold)
     rest = staged(rest.join(first, ["a", "b"], "left_anti").join(first.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "other-pairs")
     if not rest.isEmpty():
         more = _linked(docs, rest, threshold)
