@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -143,17 +143,16 @@ def fit(x: np.ndarray, languages: np.ndarray) -> LanguageModel:
 
 
 def train(docs: DataFrame, rows_per_language: int = 1000) -> LanguageModel:
-    """Fit on about ``rows_per_language`` texts of each language, chosen by a hash of the text.
+    """Fit on at most ``rows_per_language`` distinct texts of each language, those with the smallest hashes.
 
     ``docs``: text, lang; rows without either are left out. Only the trigram
     frequencies of the chosen texts reach the driver.
     """
     docs = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
-    share = F.lit(0.0)
-    for code, count in counts.items():
-        share = F.when(F.col("lang") == code, F.lit(rows_per_language / count)).otherwise(share)
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    docs = docs.withColumn("hash", F.xxhash64("text"))
+    in_order = Window.partitionBy("lang").orderBy("hash")
+    least = docs.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= rows_per_language)
+    chosen = docs.join(F.broadcast(least.drop("rank")), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text")).select("lang", "text")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
