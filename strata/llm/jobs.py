@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_pairs, exact_dedup, language, neighbours, packing, page_text, repeats, secrets, shingle_join, toxicity
+from strata.llm import byte_pairs, exact_dedup, language, neighbours, packing, page_text, repeats, secrets, shingle_join, simhash, toxicity
 from strata.session import checkpoint_root
 
 DIGEST_BUCKETS = 32
@@ -90,6 +90,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return shingle_join.similar_documents(_table(spark, root, "documents"), threshold=80)
 
 
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents whose 64-bit fingerprints differ in at most 4 bits."""
+    return simhash.near_copies(_table(spark, root, "documents"), bits=4)
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Extract the main text of every page."""
     return page_text.extract(_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
