@@ -30,30 +30,40 @@ TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "dt", "dd", "hr",
 CONTAINERS = {"html", "body", "div", "section", "article", "main", "blockquote", "ul", "ol", "li", "dl", "table", "figure", "details", "center"}
 #: Containers of menus, headers, forms and the like.
 BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "head"}
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|menu\w*|nav\w*|breadcrumbs?|cookies?\w*|consent|gdpr|notice|alert|popup|modal"
+_NAMES = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|menu\w*|nav\w*|breadcrumbs?|cookies?\w*|consent|gdpr|notice|alert|popup|modal"
     r"|overlay|newsletter|subscri\w+|share|sharing|social|related|recommend\w*|comments?|commentlist|disqus|replies|respond|footer|header|masthead|widget\w*"
-    r"|pagination|pager|login|signup|search|toolbar|skip-link)(?:$|[\s_-])", re.I,
+    r"|pagination|pager|login|signup|search|toolbar|skip-link)"
+)
+BOILERPLATE_NAMES = re.compile(rf"(?:^|[\s_-]){_NAMES}(?:$|[\s_-])", re.I)
+#: Inside an article a name must say no more than that, as an article's own blocks can be called anything; comments, adverts and newsletters go by any name.
+NAMES_IN_ARTICLE = re.compile(
+    rf"(?:^|\s)(?!header|masthead|banner){_NAMES}(?:[_-](?:buttons?|links?|icons?|posts?|articles|box|bar|list|form|wrapper|container|section|block|area))?(?:$|\s)"
+    r"|(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|newsletter|comments?|commentlist|disqus)(?:$|[\s_-])", re.I,
 )
 BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
 ATTRIBUTE = re.compile(r"""(class|id|role|itemprop|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
 
-def _container(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """(step of the path, whether it is boilerplate, whether it is marked as the article)."""
+def _container(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
+    """(step of the path, whether it is boilerplate, whether it is marked as the article).
+
+    An article's own header holds its title, so headers go outside articles only.
+    """
     found = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if attributes.strip(" /") else {}
     classes = found.get("class", "").split()
     name = re.sub(r"\d+", "#", classes[0] if classes else found.get("id", ""))
     names = f"{found.get('class', '')} {found.get('id', '')}"
+    role = found.get("role", "").lower()
     drop = (
-        tag in BOILERPLATE
-        or tag not in ("html", "body", "main", "article") and bool(BOILERPLATE_NAMES.search(names))
+        tag in BOILERPLATE and not (in_article and tag == "header")
+        or tag not in ("html", "body", "main", "article") and bool((NAMES_IN_ARTICLE if in_article else BOILERPLATE_NAMES).search(names))
         or tag == "article" and "comment" in names.lower()
-        or found.get("role", "").lower() in BOILERPLATE_ROLES
+        or role in BOILERPLATE_ROLES and not (in_article and role == "banner")
         or "hidden" in found
         or found.get("aria-hidden", "").lower() == "true"
     )
-    marked = tag in ("article", "main") or found.get("role", "").lower() in ("main", "article") or found.get("itemprop", "") == "articleBody"
+    marked = tag in ("article", "main") or role in ("main", "article") or found.get("itemprop", "") == "articleBody"
     return f"{tag}.{name}" if name else tag, drop, marked
 
 
@@ -104,7 +114,7 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str, i
                 if tag == "li" and stack and stack[-1][0] == "li":
                     stack.pop()
                 count += 1
-                step, drop, marked = _container(tag, m[3] or "")
+                step, drop, marked = _container(tag, m[3] or "", any(s[1].endswith("*") for s in stack))
                 stack.append((tag, f"{step}*" if marked else step, drop, count))
             elif any(s[0] == tag for s in stack):
                 while stack.pop()[0] != tag:
