@@ -29,7 +29,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.
 
 
 def piece_vocabulary(tokenizer_dir: str | None = None) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +79,7 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens; one row per piece.
 
-    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; it defaults to the
+    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken``; it defaults to the
     environment variable TOKENIZER_DIR. Id 2 closes every document.
     """
     return packing.pack_documents(_table(spark, root, "documents"), piece_vocabulary(tokenizer_dir), end_id=2, size=1024)

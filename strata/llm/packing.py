@@ -9,95 +9,51 @@ the pieces.
 
 from __future__ import annotations
 
-import os
 import zlib
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.byte_pairs import read_ranks
+from strata.llm.bytetext import limit_batches
 from strata.llm.staging import staged
 
-#: Distinct words whose ids a worker keeps; beyond it the memory is emptied and filled anew.
-CACHED_WORDS = 250_000
-#: Characters of texts that are encoded together.
-TEXT_CHARS = 500_000
+#: Splits a text into words before the byte pairs are merged.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Stands for one token where a text holds it; its id follows the ranks.
+END_OF_TEXT = "<|endoftext|>"
 
 
-class WordIds:
-    """Token ids of texts, with the ids of frequent words remembered.
-
-    A byte-level tokenizer of this kind never joins a character to a space
-    after it, so a text whose spaces have no other white space beside them can
-    be encoded one word (with the space before it) at a time. Other texts are
-    encoded whole.
-    """
-
-    def __init__(self, tokenizer_path: str):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._first: dict[str, bytes] = {}  # words that begin a text
-        self._known: dict[str, bytes] = {}  # words after a space
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        missing = [w for w in words if w not in known]
-        if missing:
-            known.update(zip(missing, self._encode([before + w for w in missing])))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of some texts as little-endian unsigned 32-bit integers."""
-        words = [None if _odd_space(t) else t.split(" ") for t in texts]
-        self._learn(self._first, {w[0] for w in words if w}, "")
-        self._learn(self._known, set().union(*(w[1:] for w in words if w)), " ")
-        whole = iter(self._encode([t for t, w in zip(texts, words) if not w]))
-        return [self._first[w[0]] + b"".join(map(self._known.__getitem__, w[1:])) if w else next(whole) for w in words]
+@lru_cache(maxsize=1)
+def _encoding(ranks_path: str) -> tiktoken.Encoding:
+    """The tokenizer of a ``.tiktoken`` file, read once by each worker."""
+    ranks = read_ranks(ranks_path)
+    return tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-_OTHER_SPACE = "\t\n\r\x0b\x0c\x1c\x1d\x1e\x1f"
-_WIDE_SPACE = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-_PAIRS = ["  ", *(p for c in _OTHER_SPACE for p in (" " + c, c + " "))]
-_WIDE_PAIRS = [p for c in _WIDE_SPACE for p in (" " + c, c + " ")]
-
-
-def _odd_space(text: str) -> bool:
-    """Whether other white space stands beside a space."""
-    return any(p in text for p in _PAIRS) or not text.isascii() and any(p in text for p in _WIDE_PAIRS)
-
-
-def _encoded(words: WordIds, column: pa.Array) -> Iterator[bytes]:
-    held, size = [], 0
-    for text in column:
-        held.append(text.as_py() or "")
-        size += len(held[-1])
-        if size >= TEXT_CHARS:
-            yield from words.encode(held)
-            held, size = [], 0
-    yield from words.encode(held)
-
-
-def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, size: int) -> DataFrame:
+def pieces(docs: DataFrame, ranks_path: str, end_id: int, size: int) -> DataFrame:
     """Tokenise documents, close each with ``end_id`` and cut those of more than ``size`` tokens.
 
     Returns doc_id, piece, start, length, ids_crc32. Only the first piece of a
-    document can be shorter than ``size``. A NULL text counts as empty.
+    document can be shorter than ``size``. A NULL or empty text is one piece of
+    the closing id alone.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_path)
+        encoding = _encoding(ranks_path)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _encoded(words, batch["text"])):
-                ids += end
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
                 start, n = 0, len(ids) // 4
                 length = (n - 1) % size + 1
                 for piece in range(-(-n // size)):
@@ -109,98 +65,138 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, size: int) -> Data
                 ["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
     )
 
 
-def undominated_fillings(largest: int, counts: dict[int, int], size: int, waste_allowed: int, tries: int) -> Iterator[tuple[int, ...]]:
-    """Fillings of a bin around its largest piece, least waste first, that no other filling dominates.
+class _Spent(Exception):
+    """The search has visited as many nodes as it may."""
 
-    ``counts``: how many pieces of each length are left, ``largest`` taken out.
-    Depth first through descending lengths. A filling that still has room for a
-    piece is dominated by the one that takes it, so only maximal fillings
-    count; branches whose waste must exceed ``waste_allowed`` are cut. At most
-    ``tries`` nodes are visited; the first filling found is the best-fit one.
-    """
-    lengths = sorted((n for n, c in counts.items() if c), reverse=True)
-    smallest = lengths[-1] if lengths else size + 1
-    found, seen = [], 0
-
-    def grow(filling: list[int], room: int, at: int) -> bool:
-        """False once no more nodes may be visited or a perfect filling is found."""
-        nonlocal seen
-        seen += 1
-        if room < smallest or at == len(lengths):
-            if room <= waste_allowed or not found:
-                found.append((room, tuple(filling)))
-            return room > 0 and seen < tries
-        while at < len(lengths) and lengths[at] > room:
-            at += 1
-        full = False
-        for k in range(at, len(lengths)):
-            n = lengths[k]
-            if filling.count(n) >= counts[n]:
-                continue
-            full = True
-            filling.append(n)
-            go_on = grow(filling, room - n, k)
-            filling.pop()
-            if not go_on:
-                return False
-        if not full:
-            if room <= waste_allowed or not found:
-                found.append((room, tuple(filling)))
-        return seen < tries
-
-    grow([], size - largest, 0)
-    yield from (filling for _, filling in sorted(found, key=lambda f: (f[0], [-n for n in f[1]])))
-
-
-def plan(histogram: dict[int, int], size: int, tries: int = 300, branches: int = 4, restarts: int = 8) -> list[tuple[int, tuple[int, ...]]]:
-    """Pack a histogram of lengths; returns (how many bins, the lengths in each).
 
-    Bin completion: the largest piece left opens a bin, which its fillings
-    complete, tightest first; as many equal bins are closed at once as the
-    counts allow. The first pass is the best-fit incumbent. A later pass takes
-    another filling somewhere and is cut off as soon as its waste shows that it
-    can't beat the incumbent; the search ends at the lower bound, the total
-    length over the size, or after ``restarts`` passes.
-    """
-    total = sum(n * c for n, c in histogram.items())
-    bound = -(-total // size)
-    best: list[tuple[int, tuple[int, ...]]] | None = None
-    best_bins = float("inf")
+class _Search:
+    """Bin completion with backtracking: the largest piece left opens a bin, and every filling that could be right is tried."""
+
+    def __init__(self, size: int, nodes: int):
+        self.size, self.nodes = size, nodes
+
+    def fillings(self, left: dict[int, int], lengths: list[int], room: int, spare: int, k: int = 0, taken: tuple[int, ...] = ()) -> Iterator[tuple[int, ...]]:
+        """Completions of a bin that waste at most ``spare`` and that no other one dominates.
 
-    def complete(swerve: tuple[int, int]) -> tuple[float, list[tuple[int, tuple[int, ...]]]]:
-        left, bins, waste, out, step = dict(histogram), 0, 0, [], 0
+        ``lengths``: those of ``left`` from the largest on. A filling with room
+        for one more piece is dominated by the one that takes it.
+        """
+        self.nodes -= 1
+        if self.nodes < 0:
+            raise _Spent
+        full, smallest = True, lengths[-1] if lengths else room + 1
+        k = max(k, bisect_left(lengths, -room, key=neg))
+        while k < len(lengths):
+            n = lengths[k]
+            if taken.count(n) >= left[n]:
+                k += 1
+                continue
+            full = False
+            if spare < room - n < smallest:  # too much is wasted, so a smaller piece must leave room for another
+                k = max(k + 1, bisect_left(lengths, smallest - room, key=neg))
+                continue
+            yield from self.fillings(left, lengths, room - n, spare, k, (*taken, n))
+            k += 1
+        if full and room <= spare:
+            yield taken
+
+    def complete(self, left: dict[int, int], bins: int) -> list[tuple[int, ...]] | None:
+        """Pack all pieces into ``bins`` bins; None if that is impossible."""
+        open_bins: list[tuple[tuple[int, ...], Iterator[tuple[int, ...]]]] = []
+        spare = bins * self.size - sum(n * c for n, c in left.items())
+        if spare < 0:
+            return None
+        left, out, failed = dict(left), [], set()
         while left:
+            state = tuple(sorted(left.items()))
+            options: Iterator[tuple[int, ...]] = iter(())
             largest = max(left)
-            left[largest] -= 1
-            spare = best_bins * size - size - total - waste if best is not None else size
-            options = list(undominated_fillings(largest, left, size, max(0, min(size, spare)), tries))
-            left[largest] += 1
-            filling = (largest, *options[min(swerve[1], len(options) - 1) if step == swerve[0] else 0])
-            times = min(left[n] // filling.count(n) for n in set(filling))
-            if step == swerve[0] and swerve[1]:
-                times = 1
-            for n in filling:
-                left[n] -= times
+            if state not in failed:
+                failed.add(state)  # it is never entered again, unless it succeeds
+                rest = {n: c - (n == largest) for n, c in left.items() if c > (n == largest)}
+                options = self.fillings(rest, sorted(rest, reverse=True), self.size - largest, spare)
+            while (filling := next(options, None)) is None:  # go back to the last bin that can be filled in another way
+                if not open_bins:
+                    return None
+                largest, options = open_bins.pop()
+                undone = out.pop()
+                spare += self.size - sum(undone)
+                for n in undone:
+                    left[n] = left.get(n, 0) + 1
+            open_bins.append((largest, options))
+            out.append((largest, *filling))
+            spare -= self.size - sum(out[-1])
+            for n in out[-1]:
+                left[n] -= 1
                 if not left[n]:
                     del left[n]
-            bins, waste, step = bins + times, waste + times * (size - sum(filling)), step + 1
-            out.append((times, filling))
-            if total + waste > (best_bins - 1) * size:
-                return float("inf"), out
-        return bins, out
+        return out
+
+
+def _best_fit(left: dict[int, int], size: int, most: int) -> tuple[int, ...]:
+    """The largest piece with those that fill its bin best, in ``most`` nodes of the search."""
+    largest = max(left)
+    rest = {n: c - (n == largest) for n, c in left.items() if c > (n == largest)}
+    best: tuple[int, ...] | None = None
+    try:
+        for filling in _Search(size, most).fillings(rest, sorted(rest, reverse=True), size - largest, size):
+            if best is None or sum(filling) > sum(best):
+                best = filling
+            if sum(best) == size - largest:
+                break
+    except _Spent:
+        pass
+    return (largest, *(best or ()))
+
+
+def plan(histogram: dict[int, int], size: int, tail: int = 40, nodes: int = 100_000) -> list[tuple[int, tuple[int, ...]]]:
+    """Pack a histogram of lengths; returns (how many bins, the lengths in each).
 
-    for k in range(1 + restarts):
-        bins, out = complete((k // branches, k % branches) if k else (-1, 0))
-        if bins < best_bins:
-            best, best_bins = out, bins
-        if best_bins <= bound:
-            break
-    return best or []
+    First the largest piece left is completed by the filling of least waste, as
+    many equal bins at once as the counts allow; that is the incumbent. If it
+    has more bins than the waste bound, the total length over the size, all but
+    its last bins are kept and the pieces of those are packed anew: a branch and
+    bound tries to save one bin after the other and goes back wherever waste
+    rules that out. It begins with the last ``tail`` bins, then takes two and
+    four times as many. Packing is NP-hard, so each search ends after ``nodes``
+    nodes, and extra bins can remain then.
+    """
+    total = sum(n * c for n, c in histogram.items())
+    bound, left, out = -(-total // size), dict(histogram), []
+    while left:
+        filling = _best_fit(left, size, 2000)
+        times = min(left[n] // filling.count(n) for n in set(filling))
+        for n in set(filling):
+            left[n] -= times * filling.count(n)
+            if not left[n]:
+                del left[n]
+        out.append((times, filling))
+    bins = sum(times for times, _ in out)
+    while bins > bound and tail:
+        kept, again, opened = list(out), Counter(), 0
+        while kept and opened < tail:
+            times, filling = kept.pop()
+            taken = min(times, tail - opened)
+            again.update({n: taken * filling.count(n) for n in set(filling)})
+            opened += taken
+            if times > taken:
+                kept.append((times - taken, filling))
+        while bins > bound:
+            try:
+                fewer = _Search(size, nodes).complete(again, opened - 1)
+            except _Spent:
+                break
+            if fewer is None:
+                break
+            out, bins, opened = kept + [(1, filling) for filling in fewer], bins - 1, opened - 1
+        tail = 2 * tail if kept and tail < 160 else 0
+    return out
 
 
 def pack(piece_rows: DataFrame, size: int, parts: int = 64) -> DataFrame:
@@ -258,6 +254,6 @@ def pack(piece_rows: DataFrame, size: int, parts: int = 64) -> DataFrame:
     return numbered.mapInArrow(placed, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str, end_id: int, size: int = 1024) -> DataFrame:
     """Tokenise, cut and pack documents (doc_id, text); one row per piece."""
-    return pack(staged(pieces(docs, tokenizer_path, end_id, size), "pieces"), size)
+    return pack(staged(pieces(docs, ranks_path, end_id, size), "pieces"), size)
