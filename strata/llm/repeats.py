@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.bytetext import RunHashes, text_blocks
+from strata.llm.bytetext import RunHashes, limit_batches, text_blocks
 from strata.llm.id_filter import id_filter
 from strata.llm.staging import staged
 from strata.llm.suffix_merge import GRAM, equal_prefixes
@@ -209,6 +209,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Strings are compared in the input, not in what is left. A NULL text counts
     as empty. Rows without an id stay whole and make nothing else repeated.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     spans = repeated_spans(docs.where("doc_id IS NOT NULL"))
     by_doc = staged(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans")), "repeated-spans")
