@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata.llm.staging import staged
 
 #: Words of one index, about. A half that more words share is dealt to several indexes.
-INDEX_WORDS = 50_000
+INDEX_WORDS = 25_000
 _END = 0
 
 
@@ -55,12 +55,19 @@ class WordIndex:
         return np.searchsorted(self._places, letter * self._n + low), np.searchsorted(self._places, letter * self._n + high)
 
     def letters(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(which interval, letter): the distinct letters that can be read next."""
-        sizes = high - low
+        """(which interval, letter): the distinct letters that can be read next, for intervals of words read equally far.
+
+        Such intervals are equal or disjoint, so each rank is looked at once, however many searches share it.
+        """
+        low, first, same = np.unique(low, return_index=True, return_inverse=True)
+        sizes = high[first] - low
         which = np.repeat(np.arange(len(low)), sizes)
         rank = np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + low[which]
         found = np.unique(which << 32 | self._before[rank])
-        return found >> 32, found & 0xFFFFFFFF
+        count = np.bincount(found >> 32, minlength=len(low))
+        begin, count = (np.cumsum(count) - count)[same], count[same]
+        which = np.repeat(np.arange(len(same)), count)
+        return which, found[np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + begin[which]] & 0xFFFFFFFF
 
     def words(self, low: np.ndarray) -> np.ndarray:
         """The number of the word whose end was read last."""
