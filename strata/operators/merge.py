@@ -177,6 +177,35 @@ def merge_outcomes(batch_keys: DataFrame, keys: list[str], batch_col: str = "loa
     )
 
 
+def change_history(batches: DataFrame, keys: list[str], *, load_ts: str, changed: str) -> DataFrame:
+    """Type-2 history in which a version lasts until a batch brings its key another value of ``changed``.
+
+    ``batches`` holds data rows plus ``load_ts``; inside a batch the row with
+    the greatest ``changed`` counts. Batches that repeat the value refresh the
+    version's other columns and prolong it: a run of such batches (an island)
+    is one row, with the data of its last batch. Adds version (from 1),
+    valid_from, valid_to (the next version's valid_from, NULL for the last) and
+    is_current, so a key's periods have no gap.
+
+    Rows are first reduced to one per key and batch, so the window sees at most
+    one row per batch for each key.
+    """
+    one = latest_per_key(batches, [load_ts, *keys], [changed])
+    by_key = Window.partitionBy(*[_q(k) for k in keys])
+    in_order = by_key.orderBy(_q(load_ts))
+    opens = ~F.lag(_q(changed)).over(in_order).eqNullSafe(_q(changed)) | (F.row_number().over(in_order) == 1)
+    numbered = one.withColumn("_opens", opens.cast("int")).withColumn("version", F.sum("_opens").over(in_order).cast("int"))
+    data = [c for c in one.columns if c not in keys and c != load_ts]
+    islands = numbered.groupBy(*[_q(k) for k in keys], "version").agg(
+        F.min(_q(load_ts)).alias("valid_from"), F.max(F.struct(_q(load_ts).alias("_at"), F.struct(*[_q(c) for c in data]).alias("_row"))).alias("_last")
+    )
+    following = F.lead("valid_from").over(by_key.orderBy("version"))
+    return islands.withColumn("valid_to", following).select(
+        *[_q(c) if c in keys else F.col(f"_last._row.`{c}`").alias(c) for c in one.columns if c != load_ts],
+        "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
 def version_history(batches: DataFrame, keys: list[str], *, load_ts: str, order_by: list[str] = ()) -> DataFrame:
     """Type-2 history: one row per key and batch holding it, valid from that batch to the next one.
 

@@ -21,6 +21,8 @@ from strata.sources.tables import read_table
 
 # The run date of the single-day examples below.
 EXAMPLE_DATE = dt.date(2026, 2, 15)
+# The day of the first full load, when every source landed a file.
+FULL_LOAD_DATE = dt.date(2026, 1, 1)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -64,7 +66,7 @@ def malformed_batch_names(spark: SparkSession, root: str) -> DataFrame:
     return inventory.malformed_files(landed_inventory(spark, root))
 
 
-def dated_partition_scan(spark: SparkSession, root: str, day: dt.date = EXAMPLE_DATE,
+def dated_partition_scan(spark: SparkSession, root: str, day: dt.date = FULL_LOAD_DATE,
                          spec: SourceSpec = catalog.ORDER_DETAIL) -> DataFrame:
     """Every row of one day's folder of a source (all files of the day, repeats kept), with load_date."""
     apply_job_conf(spark)

@@ -19,7 +19,6 @@ from strata.functions.columns import truncated_seconds_between
 from strata.operators import control
 from strata.operators.merge import latest_per_key
 from strata.operators.watermarks import after_mark, parse_mark
-from strata.plans import bronze, silver
 from strata.session import apply_job_conf, fresh_lake
 from strata.sources import catalog
 from strata.sources.landing import land_batch
@@ -153,6 +152,12 @@ class RunLogStore:
         return hist.where(F.col("pipeline_name") == F.lit(control.RUN_PIPELINE)).join(closing, run_key, "left_semi")
 
 
+    def send_messages(self, runs: DataFrame, run_key: str = "pipeline_group_id") -> None:
+        """Append the status message of each of the closed ``runs`` to the outbox; loads are counted over the run's history."""
+        messages = control.run_notifications(self.read("history"), run_key)
+        messages.join(runs.select(run_key), run_key, "left_semi").write.mode("append").parquet(f"{self.path}/outbox")
+
+
 def store_from_log(spark: SparkSession, root: str, name: str) -> RunLogStore:
     """A run-log store initialised from the stored run log: staged rows to staging, the rest to history."""
     log = _log(spark, root)
@@ -180,11 +185,11 @@ def promote_run_log(spark: SparkSession, root: str) -> DataFrame:
 def close_run(spark: SparkSession, root: str) -> DataFrame:
     """Close each open run: stamp and promote its staged rows and append one run row; returns the run rows.
 
-    One status message per closed run goes to the store's outbox.
+    One status message per closed run, with its load counts, goes to the store's outbox.
     """
     store = store_from_log(spark, root, "close_run")
     runs = store.close_runs()
-    control.run_notifications(runs).write.parquet(f"{store.path}/outbox")
+    store.send_messages(runs)
     return runs
 
 
@@ -226,18 +231,6 @@ def land_to_bronze(spark: SparkSession, root: str, run_ts: dt.datetime = dt.date
     return land_batch(source, lake, "bronze", spec.schema_name, spec.source_name, run_ts)
 
 
-def update_watermark(spark: SparkSession, root: str) -> DataFrame:
-    """Registry with each loaded source's watermark advanced to its high-water mark, never back.
-
-    The new registry is written to the lake and returned from there.
-    """
-    marks = bronze.high_watermark(spark, root)
-    updated = control.advance_watermarks(_registry(spark, root), marks)
-    path = f"{fresh_lake(spark, 'registry')}/{REGISTRY}"
-    updated.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def stage_rows(status: DataFrame, strategies: DataFrame, run: dict) -> DataFrame:
     """Run-log rows for the loads, succeeded or failed, of a bronze-to-silver status table.
 

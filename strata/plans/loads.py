@@ -23,7 +23,7 @@ import time
 import traceback
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,15 +32,18 @@ from pyspark.sql import functions as F
 from strata.operators import control, infer, inventory
 from strata.operators.watermarks import parse_mark
 from strata.plans import quality, silver
-from strata.plans.control import stage_rows, stand_in_source, store_from_log
+from strata.plans.control import RunLogStore, stage_rows, stand_in_source, store_from_log
 from strata.plans.gold import build_gold
 from strata.session import apply_job_conf, fresh_lake
-from strata.sources import catalog
+from strata.sources import catalog, discovery
 from strata.sources.catalog import SourceSpec
 from strata.sources.landing import land_batch
 from strata.sources.tables import read_table
 
-COMMIT_SCHEMA = "source_name string, load_date date, source_file string, batch_ts timestamp, version string, committed_at timestamp"
+COMMIT_SCHEMA = (
+    "source_name string, schema_name string, load_date date, source_file string, batch_ts timestamp, "
+    "version string, high_watermark timestamp, committed_at timestamp"
+)
 STATUS_SCHEMA = (
     "schema_name string, table_name string, status string, source_file string, rows_read bigint, "
     "keys_merged bigint, pipeline_run_id string, job_start_date timestamp, job_end_date timestamp, message string"
@@ -98,13 +101,28 @@ class SilverLake:
     def new_version(self, spec: SourceSpec) -> str:
         return f"{self.path}/silver/{spec.source_name}/v={time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, spec: SourceSpec, batches: list, version: str) -> None:
+    def commit(self, spec: SourceSpec, batches: list, version: str, high_watermark: dt.datetime | None = None) -> None:
+        """Make ``version`` current and record what it holds, with the greatest watermark value that the load merged."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(spec.source_name, b["load_date"], b["source_file"], b["batch_ts"], version, now) for b in batches]
+        rows = [
+            (spec.source_name, spec.schema_name, b["load_date"], b["source_file"], b["batch_ts"], version, high_watermark, now) for b in batches
+        ]
         commits = self.spark.createDataFrame(rows, COMMIT_SCHEMA).drop("source_name")
         commits.coalesce(1).write.mode("append").parquet(self.source_commits_path(spec.source_name))
 
 
+    def watermarks(self) -> DataFrame:
+        """(schema_name, source_name, high_watermark) of every source with a committed load.
+
+        Marks are stored with the commit itself, so a load that failed or
+        stopped before it has moved none.
+        """
+        if not self._exists(self.commits_path):
+            return self.spark.createDataFrame([], "schema_name string, source_name string, high_watermark timestamp")
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        return commits.groupBy("schema_name", "source_name").agg(F.max("high_watermark").alias("high_watermark"))
+
+
 def pending_batches(inventory_rows: DataFrame, commits: DataFrame, through: dt.date) -> list:
     """Daily batches up to ``through`` whose file isn't committed yet (one small row each, in date order).
 
@@ -162,7 +180,7 @@ def load_source(
     # The names as literals let the scan skip the files loaded before.
     landed = landed.where(F.col("source_file").isin([b["source_file"] for b in batches]))
     picked = inventory.rows_of_files(landed, batch_list)
-    if spec.schema_name == "FileIngest":
+    if spec.is_text:
         types = types if types is not None else silver.csv_types(spark, root, spec)
         checked = silver.checked_csv_rows(picked, types, spec)
         bad_flag = F.col("bad_column").isNotNull()
@@ -178,10 +196,12 @@ def load_source(
         counted = picked
     obs = Observation(f"load_{spec.source_name}_{uuid.uuid4().hex[:6]}")
     counted = counted.observe(obs, F.count_if(bad_flag).alias("bad_rows"))
-    if spec.schema_name == "FileIngest":
+    if spec.is_text:
         picked = infer.accepted_rows(counted)
     else:
         picked = counted.where(~bad_flag)
+    marks = Observation(f"mark_{spec.source_name}_{uuid.uuid4().hex[:6]}")
+    picked = picked.observe(marks, F.max(spec.order_column).alias("high_watermark"))
     cleaned = silver.clean_batch(picked, spec)
     target = spark.read.parquet(current) if current else None
     merged = silver.merge_into(target, cleaned, spec)
@@ -195,7 +215,7 @@ def load_source(
     profiles = quality.batch_profiles(spark, root, spec, landed=landed, chosen=batch_list)
     quality.write_profiles(profiles, f"{lake.path}/ProfileStats", source=spec.source_name)
     if commit:
-        lake.commit(spec, batches, version)
+        lake.commit(spec, batches, version, marks.get["high_watermark"])
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return LoadResult(
         spec.source_name,
@@ -232,20 +252,22 @@ def run_loads(
     commit: bool = True,
     only: tuple[str, ...] | None = None,
     parallelism: int = 8,
+    registry: DataFrame | None = None,
+    sources: tuple[SourceSpec, ...] = catalog.ALL_SOURCES,
 ) -> DataFrame:
     """Load every source of ``source_type`` up to ``run_date``; one status row per source.
 
-    Schemas are the registry's schemas of that source type; a schema's
-    sources are its landed folders. Keys come from the registry; a source
-    without keys fails. One source failing does not stop the others.
+    Schemas are the registry's schemas of that source type; ``sources`` are
+    looked for in them. Keys come from the registry; a source without keys
+    fails. One source failing does not stop the others.
     """
     apply_job_conf(spark)
-    registry = read_table(spark, root, "source_registry")
+    registry = registry if registry is not None else read_table(spark, root, "source_registry")
     schemas = [r["SchemaName"] for r in control.distinct_schemas(registry, source_type).collect()]
     work = []
     for schema in schemas:
         keys = resolve_keys(registry, schema)
-        for spec in catalog.ALL_SOURCES:
+        for spec in sources:
             if spec.schema_name == schema and (only is None or spec.source_name in only):
                 work.append((schema, spec, keys.get(spec.source_name, [])))
 
@@ -255,8 +277,7 @@ def run_loads(
         try:
             if not declared:
                 raise ValueError(f"no merge keys for {schema}.{spec.source_name}")
-            keyed = SourceSpec(spec.source_name, spec.table, tuple(declared), spec.schema_name,
-                               spec.order_column, spec.prefix)
+            keyed = replace(spec, keys=tuple(declared))
             result = load_source(spark, root, lake, keyed, run_date, commit=commit)
         except Exception as exc:  # isolate one source's failure from the others
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -290,6 +311,69 @@ def bronze_to_silver(spark: SparkSession, root: str, run_date: dt.date = dt.date
     return status.select("schema_name", "table_name", "status", "source_file", "rows_read", "keys_merged")
 
 
+def load_all(spark: SparkSession, root: str, lake: SilverLake, sources, through: dt.date = dt.date.max, parallelism: int = 8) -> list[LoadResult]:
+    """Load each of ``sources`` up to ``through``, side by side; an error stops the job once all have ended."""
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(lambda spec: load_source(spark, root, lake, spec, through), sources))
+
+
+def update_watermark(spark: SparkSession, root: str, through: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
+    """Registry with each loaded source's watermark advanced to its high-water mark, never back.
+
+    Every source is loaded into silver first, and the marks are those stored
+    with the committed loads. The new registry is written to the lake and
+    returned from there.
+    """
+    lake = SilverLake(spark, fresh_lake(spark, "update_watermark"))
+    load_all(spark, root, lake, catalog.ALL_SOURCES, through)
+    return store_watermarks(read_table(spark, root, "source_registry"), lake)
+
+
+def store_watermarks(registry: DataFrame, lake: SilverLake) -> DataFrame:
+    """Write the registry with the marks of the lake's committed loads to the lake; returns it as stored."""
+    path = f"{lake.path}/source_registry-{uuid.uuid4().hex[:8]}"
+    control.advance_watermarks(registry, lake.watermarks()).write.parquet(path)
+    return lake.spark.read.schema(registry.schema).parquet(path)
+
+
+def source_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Find every source in the registry and the landed folders, and load those that are ready into silver.
+
+    Nothing about a source is written in code: a folder of landed files and a
+    registry row with its keys are enough. Returns one row per source with its
+    status.
+    """
+    apply_job_conf(spark)
+    registry = read_table(spark, root, "source_registry")
+    landed = discovery.landed_sources(spark, root)
+    load_all(spark, root, SilverLake(spark, fresh_lake(spark, "source_discovery")), discovery.ready_sources(landed, registry))
+    return discovery.source_status(landed, registry)
+
+
+def logged_run(spark: SparkSession, root: str, lake: SilverLake, log: RunLogStore, registry: DataFrame, run_date: dt.date, run: dict,
+               sources: tuple[SourceSpec, ...] = catalog.SALES_SOURCES) -> tuple[DataFrame, DataFrame]:
+    """One daily load of ``sources`` with everything that records it; returns (one row per source, the new registry).
+
+    Sound sources are merged although others fail. Each load, failed or not,
+    gets a row in the run log, watermarks follow the committed loads only, and
+    the run is closed with its status and a status message.
+
+    Columns: schema_name, source_name, load_status, rows_read, keys_merged,
+    watermark (the stored mark after the run), pipeline_status.
+    """
+    status = run_loads(spark, root, lake, run_date, run["source_type"], registry=registry, sources=sources)
+    log.stage(stage_rows(status, control.load_strategy(registry, log.read("history")), run))
+    registry = store_watermarks(registry, lake)
+    closed = log.close_runs().where(F.col("pipeline_group_id") == F.lit(run["pipeline_group_id"]))
+    log.send_messages(closed)
+    outcome = closed.select("pipeline_status").first()  # none if every source was skipped
+    rows = status.withColumnRenamed("table_name", "source_name").join(lake.watermarks(), ["schema_name", "source_name"], "left")
+    return rows.select(
+        "schema_name", "source_name", F.col("status").alias("load_status"), "rows_read", "keys_merged",
+        F.col("high_watermark").alias("watermark"), F.lit(outcome[0] if outcome else control.SUCCEEDED).alias("pipeline_status"),
+    ), registry
+
+
 def run_with_restart(spark: SparkSession, root: str, stop_date: dt.date, final_date: dt.date) -> SilverLake:
     """Daily loads of every SQL source, stopped part-way and restarted; returns the lake.
 
@@ -406,7 +490,7 @@ def daily_load_run(spark: SparkSession, root: str, run_ts: dt.datetime = dt.date
     due = control.due_sources(registry, log, run_ts, run["source_type"]).where(
         F.col("DBName") == F.lit(run["db_name"])
     ).select("SchemaName", "TableName", parse_mark(F.col("WatermarkValue")).alias("mark")).collect()
-    statuses, marks = [], []
+    statuses = []
     for row in due:
         spec = catalog.BY_NAME.get(row["TableName"])
         if spec is None or spec.schema_name != row["SchemaName"]:
@@ -423,17 +507,14 @@ def daily_load_run(spark: SparkSession, root: str, run_ts: dt.datetime = dt.date
         ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         statuses.append((spec.schema_name, spec.source_name, result.status, result.source_file,
                          result.rows_read, result.keys_merged, str(uuid.uuid4()), started, ended, result.message))
-        if result.status == control.SUCCEEDED:
-            high = landed_rows.agg(F.max(spec.order_column)).collect()[0][0]
-            if high is not None:
-                marks.append((spec.schema_name, spec.source_name, high))
 
     status = spark.createDataFrame(statuses, STATUS_SCHEMA)
     store = store_from_log(spark, root, "daily_load_run_log")
     store.stage(stage_rows(status, control.load_strategy(registry, log), run))
 
-    new_marks = spark.createDataFrame(marks, "schema_name string, source_name string, high_watermark timestamp")
-    control.advance_watermarks(registry, new_marks).write.mode("overwrite").parquet(f"{path}/source_registry")
+    extracted = spark.createDataFrame([(r[0], r[1]) for r in statuses if r[2] == control.SUCCEEDED], "schema_name string, source_name string")
+    marks = lake.watermarks().join(extracted, ["schema_name", "source_name"], "left_semi")
+    control.advance_watermarks(registry, marks).write.mode("overwrite").parquet(f"{path}/source_registry")
 
     silver_tables = {spec.source_name: lake.table(spec) for spec in catalog.SQL_SOURCES}
     if all(df is not None for df in silver_tables.values()):

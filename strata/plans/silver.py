@@ -89,7 +89,7 @@ def batch_rows(
     rows = landed(spark, root, spec)
     chosen = daily_batch_list(rows, start, end)
     picked = inventory.rows_of_files(rows, chosen)
-    if spec.schema_name == "FileIngest":
+    if spec.is_text:
         types = types if types is not None else csv_types(spark, root, spec)
         picked = infer.accepted_rows(checked_csv_rows(picked, types, spec))
     return clean_batch(picked, spec)

@@ -59,6 +59,11 @@ def silver_model_description(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, catalog.MODEL_DESCRIPTION)
 
 
+def silver_product_model(spark: SparkSession, root: str) -> DataFrame:
+    """Load and return the silver table of product model rows."""
+    return load_table(spark, root, catalog.PRODUCT_MODEL)
+
+
 def silver_order_header(spark: SparkSession, root: str) -> DataFrame:
     """Load and return the silver table of order header rows."""
     return load_table(spark, root, catalog.ORDER_HEADER)

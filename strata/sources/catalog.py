@@ -14,7 +14,8 @@ class SourceSpec:
     ``source_name`` is its folder name under the schema, ``table`` the table
     that holds every landed row of every file of it (with ``source_file``),
     ``keys`` its merge keys (unprefixed) and ``order_column`` the column that
-    decides between two versions of a key inside one batch.
+    decides between two versions of a key inside one batch. The columns of
+    an ``is_text`` source land as text and are typed by inference.
     """
 
     source_name: str
@@ -23,6 +24,7 @@ class SourceSpec:
     schema_name: str = "SalesLT"
     order_column: str = "ModifiedDate"
     prefix: str = field(default="")
+    is_text: bool = False
 
     def __post_init__(self):
         if not self.prefix:
@@ -61,6 +63,7 @@ CUSTOMER_DEMO = SourceSpec(
     ("CustomerID",),
     schema_name="FileIngest",
     order_column="Timestamp",
+    is_text=True,
 )
 
 SQL_SOURCES: tuple[SourceSpec, ...] = (
@@ -76,5 +79,9 @@ SQL_SOURCES: tuple[SourceSpec, ...] = (
 )
 ALL_SOURCES: tuple[SourceSpec, ...] = SQL_SOURCES + (CUSTOMER_DEMO,)
 
+# Product models feed no gold table, so the jobs that end in gold don't load them.
+PRODUCT_MODEL = SourceSpec("ProductModel", "bronze_product_model", ("ProductModelID",))
+SALES_SOURCES: tuple[SourceSpec, ...] = SQL_SOURCES + (PRODUCT_MODEL,)
+
 BY_NAME = {s.source_name: s for s in ALL_SOURCES}
 BY_TABLE = {s.table: s for s in ALL_SOURCES}
