@@ -1,13 +1,14 @@
 """Bronze-to-silver load jobs with a commit log: daily loads, catch-up and restart.
 
-Silver for a source is stored as numbered versions; a commit log (a Parquet
-table appended to by Spark) records which daily batches each version holds.
-A load:
+The keys of a source are dealt to buckets, and every load writes the buckets
+that it changes to a new version folder; a commit log (a Parquet table appended
+to by Spark) records which daily batches and buckets each version holds. A load:
 
-1. reads the commit log and the current version;
-2. merges every pending daily batch into it in one keyed aggregation
+1. reads the commit log and the current state of the buckets its keys fall into;
+2. merges every pending daily batch into them in one keyed aggregation
    (:mod:`strata.operators.merge`), writing a NEW version folder;
-3. appends one commit row per merged date, which makes the version current.
+3. appends one commit row per merged date, which makes the version current for
+   those buckets. The files of all other buckets stay as they are.
 
 A stop before step 3 leaves an unreferenced version folder and the previous
 state current, so a rerun merges the same batches again from the same
@@ -42,8 +43,10 @@ from strata.sources.tables import read_table
 
 COMMIT_SCHEMA = (
     "source_name string, schema_name string, load_date date, source_file string, batch_ts timestamp, "
-    "version string, high_watermark timestamp, committed_at timestamp"
+    "version string, key_buckets int, written_buckets array<int>, high_watermark timestamp, committed_at timestamp"
 )
+#: Rows of a table's first load that make one bucket. A later load rewrites only the buckets that its keys fall into.
+ROWS_PER_BUCKET = 5_000_000
 STATUS_SCHEMA = (
     "schema_name string, table_name string, status string, source_file string, rows_read bigint, "
     "keys_merged bigint, pipeline_run_id string, job_start_date timestamp, job_end_date timestamp, message string"
@@ -65,9 +68,10 @@ class LoadResult:
 class SilverLake:
     """Silver tables, their commit log, batch profiles, quarantine and malformed-name reports under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, rows_per_bucket: int = ROWS_PER_BUCKET):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.rows_per_bucket = rows_per_bucket
 
     @property
     def commits_path(self) -> str:
@@ -88,24 +92,31 @@ class SilverLake:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return self.spark.read.parquet(path).withColumn("source_name", F.lit(source))
 
-    def current_version(self, source: str) -> str | None:
-        """The current version folder of a source."""
-        return self.commits(source).agg(F.max_by("version", "committed_at")).first()[0]
+    def current(self, source: str) -> tuple[int | None, dict[int, str]]:
+        """(how many buckets the keys of a source are dealt to, the folder that holds each bucket now).
+
+        That is the last committed folder written for the bucket. None and no folders before the first load.
+        """
+        written = self.commits(source).select("version", "key_buckets", "committed_at", F.explode("written_buckets").alias("bucket"))
+        rows = written.groupBy("bucket").agg(F.max_by(F.struct("version", "key_buckets"), "committed_at").alias("r")).select("bucket", "r.*").collect()
+        folders = {r.bucket: r.version if r.key_buckets == 1 else f"{r.version}/key_bucket={r.bucket}" for r in rows}
+        return (rows[0].key_buckets if rows else None), folders
+
+    def read(self, folders: list[str]) -> DataFrame | None:
+        return self.spark.read.parquet(*folders) if folders else None
 
     def table(self, spec: SourceSpec) -> DataFrame | None:
-        version = self.current_version(spec.source_name)
-        if version is None:
-            return None
-        return self.spark.read.parquet(version)
+        """The current silver table; None before the first load."""
+        return self.read(list(self.current(spec.source_name)[1].values()))
 
     def new_version(self, spec: SourceSpec) -> str:
         return f"{self.path}/silver/{spec.source_name}/v={time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, spec: SourceSpec, batches: list, version: str, high_watermark: dt.datetime | None = None) -> None:
-        """Make ``version`` current and record what it holds, with the greatest watermark value that the load merged."""
+    def commit(self, spec: SourceSpec, batches: list, version: str, high_watermark: dt.datetime | None, key_buckets: int, written: list[int]) -> None:
+        """Make ``version`` current for the buckets written to it, with the greatest watermark value that the load merged."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [
-            (spec.source_name, spec.schema_name, b["load_date"], b["source_file"], b["batch_ts"], version, high_watermark, now) for b in batches
+            (spec.source_name, spec.schema_name, b["load_date"], b["source_file"], b["batch_ts"], version, key_buckets, written, high_watermark, now) for b in batches
         ]
         commits = self.spark.createDataFrame(rows, COMMIT_SCHEMA).drop("source_name")
         commits.coalesce(1).write.mode("append").parquet(self.source_commits_path(spec.source_name))
@@ -166,7 +177,6 @@ def load_source(
     apply_job_conf(spark)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     landed = landed if landed is not None else read_table(spark, root, spec.table)
-    current = lake.current_version(spec.source_name)
     files_ = file_list(spark, landed)
     malformed = inventory.malformed_files(files_).where(F.col("load_date") <= F.lit(through))
     malformed.write.mode("overwrite").partitionBy("load_date").parquet(f"{lake.path}/malformed/{spec.source_name}")
@@ -194,6 +204,7 @@ def load_source(
             "bad_column", F.lit(",".join(spec.keys))
         )
         counted = picked
+    unobserved = picked if spec.is_text else picked.where(~bad_flag)
     obs = Observation(f"load_{spec.source_name}_{uuid.uuid4().hex[:6]}")
     counted = counted.observe(obs, F.count_if(bad_flag).alias("bad_rows"))
     if spec.is_text:
@@ -203,19 +214,26 @@ def load_source(
     marks = Observation(f"mark_{spec.source_name}_{uuid.uuid4().hex[:6]}")
     picked = picked.observe(marks, F.max(spec.order_column).alias("high_watermark"))
     cleaned = silver.clean_batch(picked, spec)
-    target = spark.read.parquet(current) if current else None
+    buckets, folders = lake.current(spec.source_name)
+    buckets = buckets or max(1, -(-sum(b["row_count"] for b in batches) // lake.rows_per_bucket))
+    bucket = F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in spec.prefixed_keys]), F.lit(buckets)).cast("int")
+    written = [0] if buckets == 1 else sorted(r[0] for r in silver.clean_batch(unobserved, spec).select(bucket).distinct().collect())
+    target = lake.read([folders[b] for b in written if b in folders])
     merged = silver.merge_into(target, cleaned, spec)
     merged_obs = Observation(f"keys_{spec.source_name}_{uuid.uuid4().hex[:6]}")
     last_ts = batches[-1]["batch_ts"]
     merged = merged.observe(merged_obs, F.count_if(F.col("last_updated_date") == F.lit(last_ts)).alias("keys_merged"))
     version = lake.new_version(spec)
-    merged.write.mode("overwrite").parquet(version)
+    if buckets == 1:
+        merged.write.parquet(version)
+    else:
+        merged.withColumn("key_bucket", bucket).repartition("key_bucket").write.partitionBy("key_bucket").parquet(version)
     if obs.get["bad_rows"]:
         quality.write_quarantine(bad, f"{lake.path}/quarantine/{spec.schema_name}/{spec.source_name}")
     profiles = quality.batch_profiles(spark, root, spec, landed=landed, chosen=batch_list)
     quality.write_profiles(profiles, f"{lake.path}/ProfileStats", source=spec.source_name)
     if commit:
-        lake.commit(spec, batches, version, marks.get["high_watermark"])
+        lake.commit(spec, batches, version, marks.get["high_watermark"], buckets, written)
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return LoadResult(
         spec.source_name,

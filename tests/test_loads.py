@@ -142,3 +142,20 @@ def test_table_job_writes_profiles_and_table(spark, sf0001):
     assert sorted_rows(got) == sorted_rows(silver.silver_product(spark, sf0001))
     folder = got.inputFiles()[0].split("/silver/Product/")[0]
     assert spark.read.parquet(f"{folder}/ProfileStats").count() > 0
+
+
+def test_a_one_day_load_leaves_other_buckets_alone(spark, sf0001):
+    spec = catalog.ORDER_HEADER
+    lake = loads.SilverLake(spark, fresh_lake(spark, "buckets"), rows_per_bucket=5)
+    loads.load_source(spark, sf0001, lake, spec, dt.date(2026, 1, 31))
+    before = lake.current(spec.source_name)[1]
+    assert len(before) > 10
+    for day in range(1, 29):
+        if loads.load_source(spark, sf0001, lake, spec, dt.date(2026, 2, day)).status == "Succeeded":
+            break
+    after = lake.current(spec.source_name)[1]
+    kept = [b for b in before if after[b] == before[b]]
+    assert 0 < len(kept) < len(before)
+    expected = silver.silver_table(spark, sf0001, spec, end=dt.date(2026, 2, day))
+    assert lake.table(spec).columns == expected.columns
+    assert sorted_rows(lake.table(spec)) == sorted_rows(expected)
