@@ -52,7 +52,7 @@ def profile_class(dtype: T.DataType) -> str:
     return "other"
 
 
-def _class_value(name: str, dtype: T.DataType) -> str:
+def class_value(name: str, dtype: T.DataType) -> str:
     """SQL of the value a column is profiled on: double, UTC date, or the raw value."""
     q = ident(name)
     kind = profile_class(dtype)
@@ -65,19 +65,20 @@ def _class_value(name: str, dtype: T.DataType) -> str:
     return q if orderable else f"to_json({q})"
 
 
-def _sketch_input(x: str, dtype: T.DataType) -> str:
+def sketch_input(x: str, dtype: T.DataType) -> str:
+    """SQL of what a theta sketch counts for a profiled value; text gets a first character, as sketches skip empty text."""
     kind = profile_class(dtype)
     if kind == "numeric":
         return x
     if kind == "temporal":
         return f"unix_date({x})"
-    return f"CAST({x} AS STRING)"
+    return f"concat('=', CAST({x} AS STRING))"
 
 
 def _column_stats(name: str, dtype: T.DataType, exact: bool, null_flag: str | None) -> str:
     """SQL of one aggregate struct holding a column's statistics."""
     q = ident(name)
-    x = _class_value(name, dtype)
+    x = class_value(name, dtype)
     kind = profile_class(dtype)
     if kind == "numeric":
         mn, mx = f"CAST(min({x}) AS STRING)", f"CAST(max({x}) AS STRING)"
@@ -99,7 +100,7 @@ def _column_stats(name: str, dtype: T.DataType, exact: bool, null_flag: str | No
         f"'sum_value', CAST({total} AS DOUBLE)",
     ]
     if not exact:
-        sketch = f"theta_sketch_agg({_sketch_input(x, dtype)}, {THETA_LG_NOM_ENTRIES})"
+        sketch = f"theta_sketch_agg({sketch_input(x, dtype)}, {THETA_LG_NOM_ENTRIES})"
         fields.append(f"'distinct_count', CAST(coalesce(theta_sketch_estimate({sketch}), 0) AS BIGINT)")
     if null_flag is not None:
         fields.append(f"'null_count_before_fill', count_if({ident(null_flag)})")
@@ -117,7 +118,7 @@ def exact_distinct_counts(df: DataFrame, columns: list[str], group_by: list[str]
     group_by = list(group_by)
     dtypes = dtypes or {f.name: f.dataType for f in df.schema.fields}
     pairs = ", ".join(
-        f"named_struct('column_name', {text(c)}, '_v', CAST({_class_value(c, dtypes[c])} AS STRING))" for c in columns
+        f"named_struct('column_name', {text(c)}, '_v', CAST({class_value(c, dtypes[c])} AS STRING))" for c in columns
     )
     long = df.selectExpr(*[ident(g) for g in group_by], f"inline(array({pairs}))").where(F.col("_v").isNotNull())
     return (

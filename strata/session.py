@@ -99,3 +99,9 @@ def lake_root(spark: SparkSession) -> str:
 def fresh_lake(spark: SparkSession, name: str) -> str:
     """A new, empty lake folder for one run of a job (never reused)."""
     return f"{lake_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever storage its path names."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
