@@ -248,6 +248,33 @@ def run_notifications(log: DataFrame, run_key: str = "pipeline_group_id") -> Dat
     )
 
 
+def load_summary(log: DataFrame, run_key: str = "pipeline_group_id") -> DataFrame:
+    """Per closed run: sources loaded, failed and skipped, and the rows of such loads; repeated log rows count once.
+
+    A source is loaded if any of its loads succeeded, else failed if any failed.
+    Loads are summed up per source first, so every later step sees one row per
+    source and run.
+    """
+    rows = log.dropDuplicates()
+    is_run = F.col("pipeline_name") == F.lit(RUN_PIPELINE)
+    names = ("db_name", "schema_name", "table_name", "file_name")
+    status = F.coalesce("table_load_status", F.lit(""))
+    kinds = {"loaded": status == SUCCEEDED, "failed": status == FAILED, "skipped": ~status.isin(SUCCEEDED, FAILED)}
+    moved = {"loaded": "data_written", "failed": "data_read", "skipped": "data_read"}
+    sources = rows.where(~is_run).groupBy(run_key, *[F.coalesce(n, F.lit("")).alias(n) for n in names]).agg(
+        F.when(F.bool_or(kinds["loaded"]), "loaded").when(F.bool_or(kinds["failed"]), "failed").otherwise("skipped").alias("outcome"),
+        *[F.sum(F.when(is_kind, F.col(moved[kind]))).alias(f"rows_{kind}") for kind, is_kind in kinds.items()],
+    )
+    per_run = sources.groupBy(run_key).agg(
+        *[F.count_if(F.col("outcome") == kind).alias(f"sources_{kind}") for kind in kinds], *[F.sum(f"rows_{kind}").alias(f"rows_{kind}") for kind in kinds]
+    )
+    closed = rows.where(is_run).groupBy(run_key).agg(F.min("pipeline_status").alias("pipeline_status"))
+    counts = [f"{what}_{kind}" for what in ("sources", "rows") for kind in kinds]
+    return closed.join(per_run, run_key, "left").select(
+        run_key, "pipeline_status", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]
+    )
+
+
 def volume_by_source_day(log: DataFrame) -> DataFrame:
     """Loads, outcomes, rows moved and seconds per source and UTC day (run rows excluded, repeats once)."""
     loads = log.where(F.col("pipeline_name") != F.lit(RUN_PIPELINE)).dropDuplicates()

@@ -2,15 +2,14 @@
 
 The run log is kept as two stored tables: staging (table loads of runs not
 yet closed) and history (everything else). Closing runs stamps the staged
-rows with their run's status, appends them and one run row per run to
-history, and leaves in staging only the rows of runs not being closed. Each
-state is written as a new version before it is marked committed, so a stop
-in between leaves the previous state readable.
+rows with their run's status and appends them and one run row per run to
+history. Both tables only grow: see :class:`RunLogStore`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from strata.functions.columns import truncated_seconds_between
 from strata.operators import control
 from strata.operators.merge import latest_per_key
 from strata.operators.watermarks import after_mark, parse_mark
-from strata.session import apply_job_conf, fresh_lake
+from strata.session import apply_job_conf, folder_exists, fresh_lake
 from strata.sources import catalog
 from strata.sources.landing import land_batch
 from strata.sources.tables import read_table
@@ -89,68 +88,78 @@ def load_volume_by_table_day(spark: SparkSession, root: str) -> DataFrame:
     return control.volume_by_source_day(_log(spark, root))
 
 
+def run_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sources loaded, failed and skipped by each closed run, with their rows."""
+    return control.load_summary(_log(spark, root))
+
+
 class RunLogStore:
-    """The run log as two stored tables, staging and history, under one folder.
+    """The run log as two stored tables that only ever grow: staged loads, and the history of closed runs.
 
-    Each state is a numbered version folder holding both tables; the current
-    version is the highest one that has a ``_COMMITTED`` marker table. A
-    writer that stops before the marker leaves the previous state current.
+    Every change appends one folder of rows and then one commit naming it, so
+    nothing written before is read or written again, and a writer that stops
+    before its commit has changed nothing. The commit of a closed run also names
+    the staged folders that it settles: those rows are in the history from then on.
     """
 
+    COMMIT = "part string, folder string, settles array<string>"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
+    def _folders(self, part: str) -> list[str]:
+        """Committed folders of a table; staged ones only while no closed run has settled them."""
+        if not folder_exists(self.spark, f"{self.path}/commits"):
             return []
-        out = []
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMMITTED")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def current(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        # One short row per change to the log.
+        commits = self.spark.read.schema(self.COMMIT).parquet(f"{self.path}/commits/*").collect()
+        settled = {folder for c in commits for folder in c.settles}
+        return sorted(c.folder for c in commits if c.part == part and c.folder not in settled)
+
+    def _append(self, part: str, rows: DataFrame, settles: list[str]) -> str:
+        change = uuid.uuid4().hex
+        folder = f"{self.path}/{part}/{change}"
+        rows.select(*control.RUN_LOG_COLUMNS).write.parquet(folder)
+        commit = self.spark.createDataFrame([(part, folder, settles)], self.COMMIT)
+        commit.coalesce(1).write.parquet(f"{self.path}/commits/{change}")
+        return folder
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], control.RUN_LOG_SCHEMA)
+        return self.spark.read.schema(control.RUN_LOG_SCHEMA).parquet(*folders)
 
     def read(self, part: str) -> DataFrame:
-        version = self.current()
-        if version is None:
-            return self.spark.createDataFrame([], control.RUN_LOG_SCHEMA)
-        return self.spark.read.schema(control.RUN_LOG_SCHEMA).parquet(f"{self.path}/v={version}/{part}")
-
-    def write(self, staging: DataFrame, history: DataFrame) -> int:
-        version = (self.current() or 0) + 1
-        base = f"{self.path}/v={version}"
-        staging.select(*control.RUN_LOG_COLUMNS).write.mode("overwrite").parquet(f"{base}/staging")
-        history.select(*control.RUN_LOG_COLUMNS).write.mode("overwrite").parquet(f"{base}/history")
-        self.spark.createDataFrame([(version,)], "version int").write.mode("overwrite").parquet(
-            f"{base}/_COMMITTED"
-        )
-        return version
-
-    def stage(self, rows: DataFrame) -> int:
-        """Append table-load rows to staging."""
-        return self.write(self.read("staging").unionByName(rows.select(*control.RUN_LOG_COLUMNS)), self.read("history"))
+        """The rows of ``staging`` or ``history``."""
+        return self._read(self._folders(part))
 
-    def close_runs(self, run_key: str = "pipeline_group_id") -> DataFrame:
+    def stage(self, rows: DataFrame) -> None:
+        """Append table-load rows to staging."""
+        self._append("staging", rows, [])
+
+    def record(self, rows: DataFrame) -> None:
+        """Append rows of closed runs to the history."""
+        self._append("history", rows, [])
+
+    def promote(self, with_run_rows: bool = False, run_key: str = "pipeline_group_id") -> DataFrame:
+        """Move all staged rows to the history, stamped with their run's status; returns what was appended.
+
+        Loads staged after their run was closed get the status it was closed with.
+        """
+        folders = self._folders("staging")
+        staged, history = self._read(folders), self.read("history")
+        closed = history.where(F.col("pipeline_name") == F.lit(control.RUN_PIPELINE))
+        known = closed.groupBy(run_key).agg(F.min("pipeline_status").alias("_closed_as"))
+        status = F.coalesce("_closed_as", "pipeline_status").alias("pipeline_status")
+        moved = control.promote(staged).join(known, run_key, "left").select(*[status if c == "pipeline_status" else c for c in control.RUN_LOG_COLUMNS])
+        if with_run_rows:
+            moved = moved.unionByName(control.run_rows(staged.unionByName(closed), run_key))
+        return self._read([self._append("history", moved, folders)])
+
+    def close_runs(self) -> DataFrame:
         """Close every staged run; returns the new run rows (as stored)."""
-        staging, history = self.read("staging"), self.read("history")
-        everything = staging.unionByName(history)
-        new_runs = control.run_rows(everything, run_key)
-        promoted = control.promote(staging, run_key)
-        closing = new_runs.select(run_key)
-        still_staged = staging.join(closing, run_key, "left_anti")
-        moved = promoted.join(closing, run_key, "left_semi")
-        version = self.write(still_staged, history.unionByName(moved).unionByName(new_runs))
-        hist = self.spark.read.parquet(f"{self.path}/v={version}/history")
-        return hist.where(F.col("pipeline_name") == F.lit(control.RUN_PIPELINE)).join(closing, run_key, "left_semi")
-
+        return self.promote(with_run_rows=True).where(F.col("pipeline_name") == F.lit(control.RUN_PIPELINE))
 
     def send_messages(self, runs: DataFrame, run_key: str = "pipeline_group_id") -> None:
         """Append the status message of each of the closed ``runs`` to the outbox; loads are counted over the run's history."""
@@ -162,7 +171,8 @@ def store_from_log(spark: SparkSession, root: str, name: str) -> RunLogStore:
     """A run-log store initialised from the stored run log: staged rows to staging, the rest to history."""
     log = _log(spark, root)
     store = RunLogStore(spark, f"{fresh_lake(spark, name)}/run_log")
-    store.write(log.where(control.is_staged()), log.where(~control.is_staged()))
+    store.record(log.where(~control.is_staged()))
+    store.stage(log.where(control.is_staged()))
     return store
 
 
@@ -174,11 +184,7 @@ def backfill_status(spark: SparkSession, root: str) -> DataFrame:
 def promote_run_log(spark: SparkSession, root: str) -> DataFrame:
     """The run history after every staged run is closed; staging is left empty."""
     store = store_from_log(spark, root, "promote_run_log")
-    staging, history = store.read("staging"), store.read("history")
-    closing = control.run_status(staging).select("pipeline_group_id")
-    promoted = control.promote(staging)
-    store.write(staging.join(closing, "pipeline_group_id", "left_anti"),
-                history.unionByName(promoted.join(closing, "pipeline_group_id", "left_semi")))
+    store.promote()
     return store.read("history")
 
 

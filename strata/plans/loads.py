@@ -549,6 +549,6 @@ def daily_load_run(spark: SparkSession, root: str, run_ts: dt.datetime = dt.date
                    job_end_date=now, job_duration=int(now.timestamp()) - int(started_run.timestamp()),
                    pipeline_status=control.SUCCEEDED)
         empty_run = spark.createDataFrame([tuple(row[c] for c in control.RUN_LOG_COLUMNS)], control.RUN_LOG_SCHEMA)
-        store.write(store.read("staging"), store.read("history").unionByName(empty_run))
+        store.record(empty_run)
     history = store.read("history")
     return history.where(F.col("pipeline_group_id") == F.lit(run["pipeline_group_id"]))
