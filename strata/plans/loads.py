@@ -121,6 +121,26 @@ class SilverLake:
         commits = self.spark.createDataFrame(rows, COMMIT_SCHEMA).drop("source_name")
         commits.coalesce(1).write.mode("append").parquet(self.source_commits_path(spec.source_name))
 
+    def merge(self, spec: SourceSpec, cleaned: DataFrame, rows: int, keys: DataFrame | None = None, observe=lambda merged: merged) -> tuple[str, int, list[int]]:
+        """Merge cleaned rows into the buckets that their keys fall into, written to a new version folder.
+
+        Returns (version, number of buckets, written buckets), which
+        :meth:`commit` makes current. ``rows``: how many there are, which sets
+        the buckets of a table's first load. ``keys``: the same rows without
+        observations, which may run only once. ``observe`` may observe the result.
+        """
+        buckets, folders = self.current(spec.source_name)
+        buckets = buckets or max(1, -(-rows // self.rows_per_bucket))
+        bucket = F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in spec.prefixed_keys]), F.lit(buckets)).cast("int")
+        written = [0] if buckets == 1 else sorted(r[0] for r in (cleaned if keys is None else keys).select(bucket).distinct().collect())
+        target = self.read([folders[b] for b in written if b in folders])
+        merged = observe(silver.merge_into(target, cleaned, spec))
+        version = self.new_version(spec)
+        if buckets == 1:
+            merged.write.parquet(version)
+        else:
+            merged.withColumn("key_bucket", bucket).repartition("key_bucket").write.partitionBy("key_bucket").parquet(version)
+        return version, buckets, written
 
     def watermarks(self) -> DataFrame:
         """(schema_name, source_name, high_watermark) of every source with a committed load.
@@ -214,20 +234,12 @@ def load_source(
     marks = Observation(f"mark_{spec.source_name}_{uuid.uuid4().hex[:6]}")
     picked = picked.observe(marks, F.max(spec.order_column).alias("high_watermark"))
     cleaned = silver.clean_batch(picked, spec)
-    buckets, folders = lake.current(spec.source_name)
-    buckets = buckets or max(1, -(-sum(b["row_count"] for b in batches) // lake.rows_per_bucket))
-    bucket = F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in spec.prefixed_keys]), F.lit(buckets)).cast("int")
-    written = [0] if buckets == 1 else sorted(r[0] for r in silver.clean_batch(unobserved, spec).select(bucket).distinct().collect())
-    target = lake.read([folders[b] for b in written if b in folders])
-    merged = silver.merge_into(target, cleaned, spec)
     merged_obs = Observation(f"keys_{spec.source_name}_{uuid.uuid4().hex[:6]}")
     last_ts = batches[-1]["batch_ts"]
-    merged = merged.observe(merged_obs, F.count_if(F.col("last_updated_date") == F.lit(last_ts)).alias("keys_merged"))
-    version = lake.new_version(spec)
-    if buckets == 1:
-        merged.write.parquet(version)
-    else:
-        merged.withColumn("key_bucket", bucket).repartition("key_bucket").write.partitionBy("key_bucket").parquet(version)
+    version, buckets, written = lake.merge(
+        spec, cleaned, sum(b["row_count"] for b in batches), silver.clean_batch(unobserved, spec),
+        lambda merged: merged.observe(merged_obs, F.count_if(F.col("last_updated_date") == F.lit(last_ts)).alias("keys_merged")),
+    )
     if obs.get["bad_rows"]:
         quality.write_quarantine(bad, f"{lake.path}/quarantine/{spec.schema_name}/{spec.source_name}")
     profiles = quality.batch_profiles(spark, root, spec, landed=landed, chosen=batch_list)

@@ -16,52 +16,32 @@ a run with no new file changes nothing.
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions import files
+from strata.operators import inventory
 from strata.plans import silver
 from strata.plans.loads import SilverLake
-from strata.session import apply_job_conf
+from strata.session import apply_job_conf, fresh_lake
+from strata.sources import catalog
 from strata.sources.catalog import SourceSpec
+from strata.sources.tables import read_table
+from strata.streaming.landing import replay, stream_files
 
 
-def logical_file(path_col):
-    """The landed file a row came from: the file itself, or the folder when Spark wrote it as a directory of parts."""
-    last = files.file_name(path_col)
-    parent = F.regexp_replace(path_col, r"/[^/]+$", "")
-    return F.when(last.startswith("part-"), parent).otherwise(path_col)
-
-
-def merge_micro_batch(batch: DataFrame, lake: SilverLake, spec: SourceSpec, epoch_id: int) -> None:
-    """Merge one micro-batch of landed rows (with ``source_file``) into the source's silver table."""
-    spark = batch.sparkSession
-    apply_job_conf(spark)
-    stamped = batch.withColumn("batch_ts", files.batch_timestamp(F.col("source_file")))
-    good = stamped.where(F.col("batch_ts").isNotNull())
-    cleaned = silver.clean_batch(good, spec)
-    merged = silver.merge_into(lake.table(spec), cleaned, spec)
-    version = f"{lake.path}/silver/{spec.source_name}/epoch={epoch_id}-{uuid.uuid4().hex[:8]}"  # a repeated epoch leaves the version it reads alone
-    merged.write.mode("overwrite").parquet(version)
-    applied = good.select("source_file", "batch_ts").distinct().select(
-        F.lit(spec.source_name).alias("source_name"),
-        files.folder_date(F.col("source_file")).alias("load_date"),
-        "source_file",
-        "batch_ts",
-        F.lit(version).alias("version"),
-        F.current_timestamp().alias("committed_at"),
-    )
-    # Record the new version as current; an epoch without well-named files
-    # still records its (unchanged) version so readers see one state.
-    if applied.limit(1).count() == 0:
-        applied = spark.createDataFrame(
-            [(spec.source_name, None, None, None, version)],
-            "source_name string, load_date date, source_file string, batch_ts timestamp, version string",
-        ).withColumn("committed_at", F.current_timestamp())
-    applied.drop("source_name").coalesce(1).write.mode("append").parquet(lake.source_commits_path(spec.source_name))
+def merge_micro_batch(batch: DataFrame, lake: SilverLake, spec: SourceSpec) -> None:
+    """Merge the well-named files of a micro-batch of landed rows into the source's silver table and record them."""
+    apply_job_conf(batch.sparkSession)
+    found = inventory.file_inventory(batch).where("batch_ts IS NOT NULL").orderBy("batch_ts", "source_file").collect()  # a row per new file
+    if not found:
+        return
+    chosen = batch.sparkSession.createDataFrame([(f.source_file, f.batch_ts) for f in found], "source_file string, batch_ts timestamp")
+    cleaned = silver.clean_batch(inventory.rows_of_files(batch, chosen, carry=("batch_ts",)), spec)
+    version, buckets, written = lake.merge(spec, cleaned, sum(f.row_count for f in found))
+    lake.commit(spec, found, version, None, buckets, written)
 
 
 def stream_into_silver(
@@ -75,18 +55,26 @@ def stream_into_silver(
 ):
     """Run the file stream until every file present now is merged (``availableNow``); returns the query.
 
-    ``landing_path`` holds the landed files in their dated folders;
-    ``schema`` is their data schema (streaming sources need one up front).
+    ``landing_path`` holds the landed files; ``schema`` is their schema
+    (see :func:`strata.streaming.landing.stream_files`).
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(landing_path).withColumn("source_file", logical_file(F.col("_metadata.file_path")))
     query = (
-        rows.writeStream.foreachBatch(lambda df, epoch: merge_micro_batch(df, lake, spec, epoch))
+        stream_files(spark, landing_path, schema, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda df, epoch: merge_micro_batch(df, lake, spec))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     return query
+
+
+def pending_batches_stream(spark: SparkSession, root: str, stop: dt.date = dt.date(2026, 2, 15)) -> DataFrame:
+    """Stream every order-line file into silver, with a stop at ``stop`` and a restart; returns the silver table."""
+    apply_job_conf(spark)
+    spec = catalog.ORDER_DETAIL
+    rows = read_table(spark, root, spec.table)
+    work = fresh_lake(spark, "pending_batches_stream")
+    lake = SilverLake(spark, f"{work}/lake")
+    replay(rows, f"{work}/landing", lambda: stream_into_silver(spark, f"{work}/landing", rows.schema, spec, lake, f"{work}/checkpoint"), stop)
+    return lake.table(spec)
