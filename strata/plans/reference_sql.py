@@ -15,7 +15,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
 # Shared pieces used by other files, not jobs of their own.
-FRAGMENTS = ("landed_files", "model_files", "csv_checked", "order_header_stand_in")
+FRAGMENTS = ("landed_files", "model_files", "csv_checked", "order_header_stand_in", "landed_keys")
 
 
 def names() -> list[str]:
