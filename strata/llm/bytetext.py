@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 BLOCK_BYTES = 1 << 19
 #: Texts handed to a Python worker at once. Spark's default of 10,000 takes hundreds of megabytes in both processes.
 BATCH_ROWS = 2_000
+#: A batch ends before that many rows once it has these bytes, so long texts come a few at a time.
+BATCH_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1  # odd, so it has an inverse modulo 2**64
 _MASK = (1 << 64) - 1
 
@@ -29,10 +31,11 @@ _BYTE_VALUE = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have the session hand at most ``BATCH_ROWS`` rows to a Python worker at once; a lower setting stays."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
-        spark.conf.set(setting, str(BATCH_ROWS))
+    """Have the session hand at most ``BATCH_ROWS`` rows, or ``BATCH_BYTES``, to a Python worker at once; a lower setting stays."""
+    for name, most in (("maxRecordsPerBatch", BATCH_ROWS), ("maxBytesPerBatch", BATCH_BYTES)):
+        setting = f"spark.sql.execution.arrow.{name}"
+        if not 0 < int(spark.conf.get(setting).rstrip("b")) <= most:
+            spark.conf.set(setting, str(most))
 
 
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
