@@ -159,3 +159,22 @@ def test_a_one_day_load_leaves_other_buckets_alone(spark, sf0001):
     expected = silver.silver_table(spark, sf0001, spec, end=dt.date(2026, 2, day))
     assert lake.table(spec).columns == expected.columns
     assert sorted_rows(lake.table(spec)) == sorted_rows(expected)
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, sf0001):
+    spec = catalog.ORDER_DETAIL
+    cleaned = silver.batch_rows(spark, sf0001, spec)
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        lake = loads.SilverLake(spark, fresh_lake(spark, "large_buckets"), rows_per_bucket=cleaned.count() // 2 + 1)
+        version, buckets, written = lake.merge(spec, cleaned, cleaned.count())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    stored = spark.read.parquet(version)
+    files = stored.groupBy("key_bucket").agg(F.count_distinct("_metadata.file_path").alias("n")).collect()
+    assert buckets == 2 and written == [0, 1] and all(f.n > 1 for f in files)
+    assert sorted_rows(stored.drop("key_bucket")) == sorted_rows(silver.silver_table(spark, sf0001, spec))
