@@ -23,6 +23,10 @@ WORD_PATTERN = (
 )
 #: Words whose ids become a literal.
 FREQUENT_WORDS = 60_000
+#: A part of a word is one long: the rank of merging it with the next part, the byte where it starts, and its id.
+ID_BITS, START_BITS = 17, 29
+NO_ID = NO_RANK = (1 << ID_BITS) - 1
+RANK_AT = ID_BITS + START_BITS
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,21 +40,25 @@ def _literal(values: list, kind: str) -> Column:
     return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{kind}>")
 
 
-def literal_map(entries: dict[int, int], default: Column) -> Callable[[Column], Column]:
-    """A map literal from long to int with constant-time lookup.
+def _in_two_places(entries: dict[int, int]) -> tuple[tuple[int, int], list[int], list[int]]:
+    """Lay entries out so that a key lies in one of two places, its remainders by two divisors.
 
-    Spark searches map literals entry by entry. Here a key lies in one of two
-    places of an array, its remainders by two divisors, so a lookup compares
-    two keys at most. Entries that stand in each other's way are moved to their
-    other place; should that go round in circles, other divisors are taken.
+    Returns (divisors, keys, values), the places of the first divisor first.
+    Entries that stand in each other's way are moved to their other place;
+    should that go round in circles, other divisors are taken.
     """
     divisor = max(16, 4 * len(entries) // 3) | 1
     while True:
         divisors = (divisor, divisor + 2)
         keys, values = [-1] * sum(divisors), [0] * sum(divisors)
         if all(_placed(keys, values, divisors, k, v) for k, v in entries.items()):
-            break
+            return divisors, keys, values
         divisor += divisor // 8 * 2 + 2
+
+
+def literal_map(entries: dict[int, int], default: Column) -> Callable[[Column], Column]:
+    """A map literal from long to int with constant-time lookup; Spark searches its own map literals entry by entry."""
+    divisors, keys, values = _in_two_places(entries)
     key_array, value_array = _literal(keys, "bigint"), _literal(values, "int")
 
     def look_up(key: Column) -> Column:
@@ -61,6 +69,11 @@ def literal_map(entries: dict[int, int], default: Column) -> Callable[[Column],
     return look_up
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _placed(keys: list[int], values: list[int], divisors: tuple[int, int], key: int, value: int) -> bool:
     """Put an entry in its place in either half, moving others on; False if that doesn't end."""
     for turn in range(1000):
@@ -76,39 +89,62 @@ class BytePairs:
     """Column expressions that encode and decode with one set of ranks; a token's id is its rank."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._token_bits = max(ranks.values()).bit_length()
+        if max(ranks.values()) >= NO_ID:
+            raise ValueError(f"ranks must be below {NO_ID}")
         merges = {}
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    merges[left << self._token_bits | right] = rank
-        self._none = F.lit(1 << 30)
-        self._merged = literal_map(merges, self._none)
-        self._bytes = _literal([ranks[bytes([b])] for b in range(256)], "int")
+                    merges[left << ID_BITS | right] = rank
+        self._divisors, keys, values = _in_two_places(merges)
+        pairs = [(k if k >= 0 else 1 << 2 * ID_BITS) << ID_BITS | v for k, v in zip(keys, values)]
+        self._merges = _literal(pairs[: self._divisors[0]], "bigint"), _literal(pairs[self._divisors[0] :], "bigint")
+        self._bytes = _literal([ranks[bytes([b])] for b in range(256)], "bigint")
         by_id = {rank: token.hex() for token, rank in ranks.items()}
         self._pieces = _literal([by_id.get(i, "") for i in range(max(by_id) + 1)], "string")
         self._frequent: Callable[[Column], Column] | None = None
 
+    def _ranked(self, parts: Column, following: Column) -> Column:
+        """Each part with the rank of merging it with the one that follows."""
+
+        def rank(pair: Column) -> Column:
+            # An entry is the pair and its rank: without the pair, only the right entry is as small as a rank.
+            entries = [F.get(table, (pair % by).cast("int")) for table, by in zip(self._merges, self._divisors)]
+            return F.least(*[e.bitwiseXOR(F.shiftleft(pair, ID_BITS)) for e in entries], F.lit(NO_RANK).cast("long"))
+
+        def one(part: Column, after: Column) -> Column:
+            pair = F.shiftleft(part.bitwiseAND(NO_ID), ID_BITS).bitwiseOR(after.bitwiseAND(NO_ID))
+            return F.shiftleft(_let(pair, rank), RANK_AT).bitwiseOR(part.bitwiseAND(F.lit((1 << RANK_AT) - 1)))
+
+        return F.zip_with(parts, following, one)
+
     def fold(self, word: Column) -> Column:
-        """The ids of one word: its bytes, with the adjacent pair of lowest rank merged until none is left."""
-        text = F.decode(word.cast("binary"), "ISO-8859-1")  # one character per byte
-        ids = F.transform(F.sequence(F.lit(1), F.char_length(text)), lambda i: F.get(self._bytes, F.ascii(F.substring(text, i, F.lit(1)))))
-
-        def ranks(ids: Column) -> Column:
-            pairs = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), lambda a, b: F.when(b.isNotNull(), self._merged(F.shiftleft(a.cast("long"), self._token_bits) + b)).otherwise(self._none))
-            return pairs
-
-        def merge(state: Column) -> Column:
-            ids, pairs = state["ids"], state["ranks"]
-            lowest = F.array_min(pairs)
-            at = F.array_position(pairs, lowest).cast("int")
-            merged = F.concat(F.slice(ids, F.lit(1), at - 1), F.array(lowest), F.slice(ids, at + 2, F.size(ids)))
-            return F.transform(F.array(merged), lambda m: F.struct(m.alias("ids"), ranks(m).alias("ranks")))[0]
-
-        start = F.transform(F.array(ids), lambda m: F.struct(m.alias("ids"), ranks(m).alias("ranks")))[0]
-        steps = F.sequence(F.lit(1), F.greatest(F.lit(1), F.char_length(text) - 1))
-        return F.aggregate(steps, start, lambda s, _: F.when(F.array_min(s["ranks"]) < self._none, merge(s)).otherwise(s), lambda s: s["ids"])
+        """The ids of one word: its bytes, with the adjacent pair of lowest rank merged until none is left.
+
+        The least part is the leftmost one of lowest rank. A merge looks up only
+        the two pairs that it changes. Parts without an id stand at both ends, so
+        every merged pair has neighbours.
+        """
+        characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")  # one per byte
+        edge = F.array(F.lit(NO_ID).cast("long"))
+        parts = F.transform(characters, lambda c, i: F.shiftleft((i + 1).cast("long"), ID_BITS).bitwiseOR(F.get(self._bytes, F.ascii(c))))
+        start = _let(F.concat(edge, parts, edge), lambda x: self._ranked(x, F.concat(F.slice(x, 2, F.size(x)), edge)))
+
+        def merge(parts: Column, least: Column, at: Column) -> Column:
+            merged = least.bitwiseAND(F.lit((1 << RANK_AT) - 1 - NO_ID)).bitwiseOR(F.shiftright(least, RANK_AT))
+            changed = self._ranked(F.array(F.get(parts, at - 2), merged), F.array(merged, F.get(parts, at + 1)))
+            return F.concat(F.slice(parts, F.lit(1), at - 2), changed, F.slice(parts, at + 2, F.size(parts)))
+
+        def step(parts: Column, _: Column) -> Column:
+            place = lambda least: F.array_position(parts, least).cast("int")
+            return _let(
+                F.array_min(parts),
+                lambda least: F.when(least < F.lit(NO_RANK << RANK_AT), _let(place(least), lambda at: merge(parts, least, at))).otherwise(parts),
+            )
+
+        ids = lambda parts: F.transform(F.slice(parts, F.lit(2), F.size(parts) - 2), lambda p: p.bitwiseAND(NO_ID).cast("int"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(characters)), start, step, ids)
 
     def learn_frequent(self, texts: DataFrame, column: str = "text", words: int = FREQUENT_WORDS) -> None:
         """Count the words of all texts and keep the ids of the most frequent ones as a literal."""
