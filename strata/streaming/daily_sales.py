@@ -1,71 +1,62 @@
 """Daily sales totals kept current from a stream of order extracts.
 
-The state of the stream is the newest version of every order. When a newer one
+The newest version of every order is stored beside the totals. When a newer one
 arrives, the order's old share is taken from its date and the new one added to
-its own date. Each micro-batch stores these changes, summed per date, in a
-folder of its own, so one that runs twice overwrites what it wrote; a date's
-total is the sum of its changes.
+its own date. Each micro-batch stores the versions that it changes, and these
+changes summed per date, in folders of its own, so one that runs twice
+overwrites what it wrote; a date's total is the sum of its changes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.session import apply_job_conf, fresh_lake
 from strata.sources import catalog
 from strata.sources.tables import read_table
 from strata.streaming.landing import replay, stream_files
 
-#: A version of an order; times in microseconds, the least integer standing for NULL.
-_VERSION = "modified long, due decimal(19,4), ordered long"
-_NO_TIME = -(1 << 63)
+#: The greatest version of an order is its newest; NULL is lowest.
+_VERSION = "struct<modified: timestamp, due: decimal(19,4), ordered: timestamp>"
+VERSIONS_SCHEMA = f"SalesOrderID long, before {_VERSION}, newest {_VERSION}, epoch long"
 TOTALS_SCHEMA = "order_date date, orders long, priced long, total_due decimal(38,4)"
-
-
-def _rank(version: tuple) -> tuple:
-    modified, due, ordered = version
-    return modified, due is not None, due or 0, ordered
-
-
-def _changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of an order; yield what leaves its old date (-1) and what joins its new one (1)."""
-    before = state.get if state.exists else None
-    newest = before
-    for frame in frames:
-        best = max(zip(frame["modified"].tolist(), frame["due"].tolist(), frame["ordered"].tolist()), key=_rank)
-        if newest is None or _rank(best) > _rank(newest):
-            newest = best
-    if newest is not before:
-        state.update(newest)
-        signed = [(1, newest)] if before is None else [(-1, before), (1, newest)]
-        yield pd.DataFrame({"sign": [s for s, _ in signed], "due": [v[1] for _, v in signed], "ordered": [v[2] for _, v in signed]})
+#: Every so many micro-batches all versions are stored, not only the changed ones, so that the next ones read no older folders.
+FULL_EVERY = 10
 
 
 def update_totals(spark: SparkSession, landing: str, schema: T.StructType, totals: str, checkpoint: str) -> None:
-    """Take every new order file below ``landing`` into the totals stored in ``totals``, then stop."""
-    micros = lambda name: F.coalesce(F.unix_micros(name), F.lit(_NO_TIME))
-    versions = stream_files(spark, landing, schema).where("SalesOrderID IS NOT NULL").select(
-        "SalesOrderID", micros("ModifiedDate").alias("modified"), F.col("TotalDue").cast("decimal(19,4)").alias("due"), micros("OrderDate").alias("ordered")
-    )
-    changes = versions.groupBy("SalesOrderID").applyInPandasWithState(
-        _changes, "sign long, due decimal(19,4), ordered long", _VERSION, "update", GroupStateTimeout.NoTimeout
+    """Take every new order file below ``landing`` into the totals stored in ``totals``, then stop.
+
+    The versions of the orders are stored in ``{totals}-versions``.
+    """
+    version = F.struct(F.col("ModifiedDate").alias("modified"), F.col("TotalDue").cast("decimal(19,4)").alias("due"), F.col("OrderDate").alias("ordered"))
+    arriving = stream_files(spark, landing, schema).where("SalesOrderID IS NOT NULL").select(
+        "SalesOrderID", F.lit(None).cast(_VERSION).alias("before"), version.cast(_VERSION).alias("newest")
     )
+    versions = f"{totals}-versions"
 
     def store(batch: DataFrame, epoch: int) -> None:
-        day = F.to_date(F.timestamp_micros(F.nullif("ordered", F.lit(_NO_TIME))))
-        batch.groupBy(day.alias("order_date")).agg(
+        stored = batch.sparkSession.read.schema(VERSIONS_SCHEMA)
+        if epoch > 0:
+            since = (epoch - 1) // FULL_EVERY * FULL_EVERY
+            known = stored.parquet(versions).where(F.col("epoch").between(since, epoch - 1))
+            batch = batch.unionByName(known.select("SalesOrderID", F.col("newest").alias("before"), "newest"))
+        orders = batch.groupBy("SalesOrderID").agg(F.max("before").alias("before"), F.max("newest").alias("newest"))
+        changed = ~F.col("newest").eqNullSafe(F.col("before"))
+        (orders if epoch % FULL_EVERY == 0 else orders.where(changed)).write.mode("overwrite").parquet(f"{versions}/epoch={epoch}")
+        shares = stored.parquet(f"{versions}/epoch={epoch}").where(changed).select(
+            F.inline(F.array(F.struct(F.lit(1).alias("sign"), F.col("newest").alias("v")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("v"))))
+        ).where("v IS NOT NULL").select("sign", "v.due", F.to_date("v.ordered").alias("order_date"))
+        shares.groupBy("order_date").agg(
             F.sum("sign").alias("orders"), F.sum(F.when(F.col("due").isNotNull(), F.col("sign"))).alias("priced"),
             F.sum(F.when(F.col("sign") > 0, F.col("due")).otherwise(-F.col("due"))).cast("decimal(38,4)").alias("total_due"),
         ).write.mode("overwrite").parquet(f"{totals}/epoch={epoch}")
 
-    changes.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    arriving.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def read_totals(spark: SparkSession, totals: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import files
+from strata.operators import inventory
 
 
 def logical_file(path_col):
@@ -50,7 +51,9 @@ def replay(rows: DataFrame, folder: str, run: Callable[[], object], stop: dt.dat
     date. ``run`` takes what is new, so the second call restarts from a
     checkpoint.
     """
-    early = F.coalesce(files.folder_date(F.col("source_file")) < F.lit(stop), F.lit(False))
+    # The date is read once per file; parsing the path of every row takes longer than the stream.
+    dated = inventory.file_inventory(rows).select("source_file", "load_date").collect()
+    early = F.coalesce(F.col("source_file").isin([f.source_file for f in dated if f.load_date and f.load_date < stop]), F.lit(False))
     for wave in (early, ~early):
         lay_out(rows.where(wave), folder)
         run()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import files
 from strata.sources import catalog
+from strata.streaming import daily_sales, landing as landed_files
 from strata.streaming.daily_sales import read_totals, update_totals
 from strata.streaming.landing import lay_out
 from strata.streaming.pending import pending_batches_stream
@@ -54,3 +55,27 @@ def test_daily_totals_follow_the_newest_version_of_an_order(spark, tmp_path):
     assert arrive((1, day(6), 15, day(2), "d"), (1, day(6), 12, day(2), "d"), (2, day(5), 7, day(1, 23), "d")) == {1: (1, 7), 2: (1, 15), 3: (1, 1)}
     update_totals(spark, landing, spark.createDataFrame([], schema).schema, totals, checkpoint)  # nothing new
     assert read_totals(spark, totals).count() == 3
+
+
+def test_daily_totals_over_many_micro_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily_sales, "FULL_EVERY", 2)
+    schema = "SalesOrderID long, ModifiedDate timestamp, TotalDue decimal(19,4), OrderDate timestamp, source_file string"
+    for n in range(1, 6):  # order 1 moves on by a day each time; order 2 comes once
+        moved = [(1, dt.datetime(2026, 1, n), Decimal(n), dt.datetime(2026, 1, n), f"f{n}")]
+        frame = spark.createDataFrame(moved + [(2, dt.datetime(2026, 1, 1), Decimal(50), dt.datetime(2026, 1, 9), "f1")] * (n == 1), schema)
+        lay_out(frame, f"{tmp_path}/in")
+        update_totals(spark, f"{tmp_path}/in", frame.schema, f"{tmp_path}/totals", f"{tmp_path}/checkpoint")
+    totals = {r.order_date.day: (r.orders, int(r.total_due)) for r in read_totals(spark, f"{tmp_path}/totals").collect()}
+    assert totals == {5: (1, 5), 9: (1, 50)}
+    last = spark.read.parquet(f"{tmp_path}/totals-versions").where("epoch = 3")
+    assert [r.SalesOrderID for r in last.collect()] == [1]  # between full folders, changed orders only
+
+
+def test_replay_reads_folder_dates_once_per_file(spark, monkeypatch):
+    path = "bronze/S/T/2026/01/{0:02d}/T_2026-01-{0:02d}_00-00-00.parquet"
+    rows = spark.createDataFrame([(n, path.format(n)) for n in (1, 2, 3)] + [(4, "no date")], "n int, source_file string")
+    waves = []
+    monkeypatch.setattr(landed_files, "lay_out", lambda wave, folder: waves.append(wave))
+    landed_files.replay(rows, "unused", lambda: None, dt.date(2026, 1, 3))
+    assert [sorted(r.n for r in wave.collect()) for wave in waves] == [[1, 2], [3, 4]]
+    assert not any("date" in wave._jdf.queryExecution().analyzed().toString().replace("no date", "").lower() for wave in waves)
