@@ -53,3 +53,18 @@ def test_bucketed_silver_joins_without_shuffle(spark, sf0001, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" in text and "Exchange" not in text
+
+
+def test_a_bucket_of_silver_is_one_file(spark, sf0001, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several tasks, as for large tables
+    try:
+        gold.write_silver_tables(spark, sf0001, str(tmp_path / "silver"), buckets=4, database="silver_files_test")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert all(len(list((tmp_path / "silver" / source).glob("*.parquet"))) <= 4 for source in gold.JOIN_BUCKETS)
+
+
+def test_silver_plans_avoid_methods_that_java_leaves_uncompiled(spark, sf0001):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    silver.silver_order_detail(spark, sf0001)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
