@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.bytetext import RunHashes, limit_batches, text_blocks
-from strata.llm.id_filter import id_filter
+from strata.llm.id_filter import likely_in
 from strata.llm.staging import staged
 from strata.llm.suffix_merge import GRAM, equal_prefixes
 
@@ -194,8 +194,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def with_texts(stretches: DataFrame, name: str) -> DataFrame:
         wanted = staged(stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "anchor")).alias("wanted")), name)
-        holders = docs.where(id_filter(wanted.select("doc_id"))(F.col("doc_id")))
-        return holders.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+        return likely_in(docs, wanted.select("doc_id")).join(wanted, "doc_id").select("doc_id", "text", "wanted")
 
     few = with_texts(rows.where(~F.col("copy") & (F.col("members") <= CROWDED)), "wanted-stretches")
     repeated = repeated.union(_merged_spans(few.mapInArrow(cut_out, "anchor long, doc_id long, start int, bytes binary")))
@@ -237,8 +236,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    repeating = id_filter(by_doc.select("doc_id"))(F.col("doc_id"))
-    untouched = docs.where(~repeating).withColumn("spans", F.lit(None).cast(by_doc.schema["spans"].dataType))
-    return docs.where(repeating).join(by_doc, "doc_id", "left").select("doc_id", "text", "spans").union(untouched).mapInArrow(
+    ids = by_doc.select("doc_id")
+    untouched = likely_in(docs, ids, otherwise=True).withColumn("spans", F.lit(None).cast(by_doc.schema["spans"].dataType))
+    return likely_in(docs, ids).join(by_doc, "doc_id", "left").select("doc_id", "text", "spans").union(untouched).mapInArrow(
         removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

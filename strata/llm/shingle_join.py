@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.bytetext import WHITE_SPACE, limit_batches, mixed, text_blocks, word_hashes
 from strata.llm.components import components
-from strata.llm.id_filter import id_filter
+from strata.llm.id_filter import likely_in
 from strata.llm.staging import staged
 
 WORDS = 5
@@ -218,7 +218,7 @@ def _pairs_between(member: DataFrame, threshold: int) -> DataFrame:
 
 def _linked(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets have a Jaccard similarity of ``threshold`` percent or more."""
-    needed = id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    needed = likely_in(docs.select("doc_id", "text"), pairs.select(F.explode(F.array("a", "b"))))
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,7 +239,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     # Both joins can read one shuffle of the sets, so they are not stored as well.
-    sets = docs.select("doc_id", "text").where(needed(F.col("doc_id"))).mapInArrow(as_sets, "id long, elements binary")
+    sets = needed.mapInArrow(as_sets, "id long, elements binary")
     one = pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a")
     two = one.join(sets.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b")
     return two.select("a", "b", "x", "y").mapInArrow(compared, "a long, b long")
