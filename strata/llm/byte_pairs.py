@@ -1,32 +1,33 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding.
 
-A text is split into words, and each word, an array of byte ids, is folded by
-always merging the adjacent pair of lowest rank. The ranks are a literal in the
-plan. Words that are frequent in the corpus are folded once; their ids are a
-literal too. All other words are folded where they stand, so results don't
-depend on which words are frequent. Decoding looks up the bytes of every id and
+A text is split into words, and the bytes of each word are merged pair by pair,
+lowest rank first. A Python worker merges a word when it first meets it and
+remembers the ids. Decoding looks up the bytes of every id in Spark and
 concatenates them.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
+from array import array
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import regex
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Splits a text into words; Java's \\s doesn't cover all white space of Unicode.
-WORD_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
-    r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
+#: Splits a text into words.
+WORD_PATTERN = regex.compile(
+    r" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++"
+    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Words whose ids become a literal.
-FREQUENT_WORDS = 60_000
-#: A part of a word is one long: the rank of merging it with the next part, the byte where it starts, and its id.
-ID_BITS, START_BITS = 17, 29
-NO_ID = NO_RANK = (1 << ID_BITS) - 1
-RANK_AT = ID_BITS + START_BITS
+#: Words that a task remembers at once, and the length of the longest of them; longer words are merged with a heap.
+WORDS_KEPT = 400_000
+LONGEST_KEPT = 64
+_NO_RANK = 1 << 62
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,152 +36,90 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def _literal(values: list, kind: str) -> Column:
-    """An array literal; the optimiser folds the expression into one value."""
-    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{kind}>")
-
-
-def _in_two_places(entries: dict[int, int]) -> tuple[tuple[int, int], list[int], list[int]]:
-    """Lay entries out so that a key lies in one of two places, its remainders by two divisors.
-
-    Returns (divisors, keys, values), the places of the first divisor first.
-    Entries that stand in each other's way are moved to their other place;
-    should that go round in circles, other divisors are taken.
-    """
-    divisor = max(16, 4 * len(entries) // 3) | 1
-    while True:
-        divisors = (divisor, divisor + 2)
-        keys, values = [-1] * sum(divisors), [0] * sum(divisors)
-        if all(_placed(keys, values, divisors, k, v) for k, v in entries.items()):
-            return divisors, keys, values
-        divisor += divisor // 8 * 2 + 2
-
-
-def literal_map(entries: dict[int, int], default: Column) -> Callable[[Column], Column]:
-    """A map literal from long to int with constant-time lookup; Spark searches its own map literals entry by entry."""
-    divisors, keys, values = _in_two_places(entries)
-    key_array, value_array = _literal(keys, "bigint"), _literal(values, "int")
-
-    def look_up(key: Column) -> Column:
-        one = (key % divisors[0]).cast("int")
-        two = (key % divisors[1]).cast("int") + divisors[0]
-        return F.when(F.get(key_array, one) == key, F.get(value_array, one)).when(F.get(key_array, two) == key, F.get(value_array, two)).otherwise(default)
-
-    return look_up
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often ``body`` names it."""
-    return F.transform(F.array(value), body)[0]
+def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one word: its bytes, with the leftmost adjacent pair of lowest rank merged until none is left."""
+    if len(word) > LONGEST_KEPT:
+        return _merge_long(word, ranks)
+    rank_of, none = ranks.get, _NO_RANK
+    cuts = list(range(len(word) + 1))  # where the parts begin, and the end
+    pairs = [rank_of(word[i : i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (least := min(pairs)) < none:
+        i = pairs.index(least)
+        del cuts[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = rank_of(word[cuts[i] : cuts[i + 2]], none)
+        if i:
+            pairs[i - 1] = rank_of(word[cuts[i - 1] : cuts[i + 1]], none)
+    return [ranks[word[start:end]] for start, end in zip(cuts, cuts[1:])]
+
+
+def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """As :func:`merge_word`, with the pairs in a heap, so time grows with the length of a word and not with its square."""
+    size = len(word)
+    ends, before = list(range(1, size + 2)), list(range(-1, size))  # of the part that starts at a byte: its end, and the start of the part before it
+    pairs = [(rank, i, i + 2) for i in range(size - 1) if (rank := ranks.get(word[i : i + 2])) is not None]
+    heapq.heapify(pairs)
+    while pairs:
+        _, start, end = heapq.heappop(pairs)
+        middle = ends[start]
+        if not start < middle < end or ends[middle] != end:  # one of the two parts was merged with another since
+            continue
+        ends[start], ends[middle] = end, 0
+        if end < size:
+            before[end] = start
+            if (rank := ranks.get(word[start : ends[end]])) is not None:
+                heapq.heappush(pairs, (rank, start, ends[end]))
+        if start and (rank := ranks.get(word[before[start] : end])) is not None:
+            heapq.heappush(pairs, (rank, before[start], end))
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[word[start : ends[start]]])
+        start = ends[start]
+    return ids
+
+
+class _WordIds(dict):
+    """The ids of words, each a run of 32-bit integers; a word is merged when it is first looked up."""
 
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
 
-def _placed(keys: list[int], values: list[int], divisors: tuple[int, int], key: int, value: int) -> bool:
-    """Put an entry in its place in either half, moving others on; False if that doesn't end."""
-    for turn in range(1000):
-        half = turn % 2
-        at = key % divisors[half] + half * divisors[0]
-        key, keys[at], value, values[at] = keys[at], key, values[at], value
-        if key == -1:
-            return True
-    return False
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", merge_word(word.encode(), self.ranks)).tobytes()
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= WORDS_KEPT:
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 class BytePairs:
     """Column expressions that encode and decode with one set of ranks; a token's id is its rank."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        if max(ranks.values()) >= NO_ID:
-            raise ValueError(f"ranks must be below {NO_ID}")
-        merges = {}
-        for token, rank in ranks.items():
-            for cut in range(1, len(token)):
-                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    merges[left << ID_BITS | right] = rank
-        self._divisors, keys, values = _in_two_places(merges)
-        pairs = [(k if k >= 0 else 1 << 2 * ID_BITS) << ID_BITS | v for k, v in zip(keys, values)]
-        self._merges = _literal(pairs[: self._divisors[0]], "bigint"), _literal(pairs[self._divisors[0] :], "bigint")
-        self._bytes = _literal([ranks[bytes([b])] for b in range(256)], "bigint")
+        self._ranks = ranks
         by_id = {rank: token.hex() for token, rank in ranks.items()}
-        self._pieces = _literal([by_id.get(i, "") for i in range(max(by_id) + 1)], "string")
-        self._frequent: Callable[[Column], Column] | None = None
-
-    def _ranked(self, parts: Column, following: Column) -> Column:
-        """Each part with the rank of merging it with the one that follows."""
+        # An array literal; the optimiser folds the expression into one value.
+        self._pieces = F.split(F.lit(" ".join(by_id.get(i, "") for i in range(max(by_id) + 1))), " ")
 
-        def rank(pair: Column) -> Column:
-            # An entry is the pair and its rank: without the pair, only the right entry is as small as a rank.
-            entries = [F.get(table, (pair % by).cast("int")) for table, by in zip(self._merges, self._divisors)]
-            return F.least(*[e.bitwiseXOR(F.shiftleft(pair, ID_BITS)) for e in entries], F.lit(NO_RANK).cast("long"))
+    def _ids(self, text: Column, split: Callable[[str], list[str]]) -> Column:
+        known = _WordIds(self._ranks)
 
-        def one(part: Column, after: Column) -> Column:
-            pair = F.shiftleft(part.bitwiseAND(NO_ID), ID_BITS).bitwiseOR(after.bitwiseAND(NO_ID))
-            return F.shiftleft(_let(pair, rank), RANK_AT).bitwiseOR(part.bitwiseAND(F.lit((1 << RANK_AT) - 1)))
+        @F.arrow_udf("array<int>")
+        def ids(texts: pa.Array) -> pa.Array:
+            found = [b"".join(map(known.__getitem__, split(t.as_py() or ""))) for t in texts]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-        return F.zip_with(parts, following, one)
+        return ids(text)
 
     def fold(self, word: Column) -> Column:
-        """The ids of one word: its bytes, with the adjacent pair of lowest rank merged until none is left.
-
-        The least part is the leftmost one of lowest rank. A merge looks up only
-        the two pairs that it changes. Parts without an id stand at both ends, so
-        every merged pair has neighbours.
-        """
-        characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")  # one per byte
-        edge = F.array(F.lit(NO_ID).cast("long"))
-        parts = F.transform(characters, lambda c, i: F.shiftleft((i + 1).cast("long"), ID_BITS).bitwiseOR(F.get(self._bytes, F.ascii(c))))
-        start = _let(F.concat(edge, parts, edge), lambda x: self._ranked(x, F.concat(F.slice(x, 2, F.size(x)), edge)))
-
-        def merge(parts: Column, least: Column, at: Column) -> Column:
-            merged = least.bitwiseAND(F.lit((1 << RANK_AT) - 1 - NO_ID)).bitwiseOR(F.shiftright(least, RANK_AT))
-            changed = self._ranked(F.array(F.get(parts, at - 2), merged), F.array(merged, F.get(parts, at + 1)))
-            return F.concat(F.slice(parts, F.lit(1), at - 2), changed, F.slice(parts, at + 2, F.size(parts)))
-
-        def step(parts: Column, _: Column) -> Column:
-            place = lambda least: F.array_position(parts, least).cast("int")
-            return _let(
-                F.array_min(parts),
-                lambda least: F.when(least < F.lit(NO_RANK << RANK_AT), _let(place(least), lambda at: merge(parts, least, at))).otherwise(parts),
-            )
-
-        ids = lambda parts: F.transform(F.slice(parts, F.lit(2), F.size(parts) - 2), lambda p: p.bitwiseAND(NO_ID).cast("int"))
-        return F.aggregate(F.sequence(F.lit(1), F.size(characters)), start, step, ids)
-
-    def learn_frequent(self, texts: DataFrame, column: str = "text", words: int = FREQUENT_WORDS) -> None:
-        """Count the words of all texts and keep the ids of the most frequent ones as a literal."""
-        counts = texts.select(F.explode(self.words(F.col(column))).alias("word")).groupBy("word").count()
-        top = counts.orderBy(F.desc("count"), "word").limit(words).select("word")
-        rows = top.select(F.xxhash64("word").alias("key"), F.hash("word").alias("check"), self.fold(F.col("word")).alias("ids")).collect()
-        if not rows:
-            return
-        places, checks, flat = {}, [], []
-        starts = [0]
-        for row in rows:
-            places[row.key & (1 << 62) - 1] = len(checks)
-            checks.append(row.check)
-            flat += row.ids
-            starts.append(len(flat))
-        number = literal_map(places, F.lit(-1))
-        check_array, id_array, start_array = _literal(checks, "int"), _literal(flat, "int"), _literal(starts, "int")
-
-        def known(word: Column) -> Column:
-            """The ids of a frequent word (told by 94 bits of hashes), else NULL."""
-            at = number(F.xxhash64(word).bitwiseAND((1 << 62) - 1))
-            return F.transform(
-                F.array(at),
-                lambda n: F.when((n >= 0) & (F.get(check_array, n) == F.hash(word)), F.slice(id_array, F.get(start_array, n) + 1, F.get(start_array, n + 1) - F.get(start_array, n))),
-            )[0]
-
-        self._frequent = known
-
-    def words(self, text: Column) -> Column:
-        return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), F.lit(0))
+        """The ids of one word, which is not split any further."""
+        return self._ids(word, lambda w: [w])
 
     def encode(self, text: Column) -> Column:
         """The ids of a text; an empty array for NULL."""
-        if self._frequent is None:
-            return F.flatten(F.transform(self.words(text), self.fold))
-        return F.flatten(F.transform(self.words(text), lambda w: F.coalesce(self._frequent(w), self.fold(w))))
+        return self._ids(text, WORD_PATTERN.findall)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an array of ids, one piece after the other."""
